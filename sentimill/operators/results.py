@@ -55,19 +55,24 @@ def first_stored(docs: DataFrame) -> DataFrame:
                         F.col("_first.processingTime").alias("processing_time")))
 
 
-def merge_results(table: DataFrame | None, docs: DataFrame) -> DataFrame:
-    """Upsert result documents into the keyed table.
+TABLE_COLUMNS = ["asin", "review_text", "prediction", "processing_time", "_id", "ids"]
+
+
+def to_table_rows(docs: DataFrame) -> DataFrame:
+    """Result documents in the keyed table's layout, each its own one-document entry."""
+    return docs.select(F.col("asin"), F.col("reviewText").alias("review_text"), "prediction",
+                       F.col("processingTime").alias("processing_time"), "_id",
+                       F.array("_id").alias("ids"))
+
 
-    Table rows: asin, review_text, prediction, processing_time, _id (of the
-    winning document) and ids (every document id merged for the key). The
-    winner is the latest processingTime, ties to the largest _id; versions is
-    the number of distinct documents. The merge is order-independent and
-    idempotent, so replaying a batch changes nothing.
+def merge_table_rows(rows: DataFrame) -> DataFrame:
+    """Collapse table-layout rows to one per key.
+
+    The winner is the latest processing_time, ties to the largest _id; ``ids``
+    gathers every document id seen for the key, so versions is the number of
+    distinct documents. The merge is order-independent and idempotent:
+    merging a batch twice, or in any order, gives the same table.
     """
-    incoming = docs.select(F.col("asin"), F.col("reviewText").alias("review_text"), "prediction",
-                           F.col("processingTime").alias("processing_time"), "_id",
-                           F.array("_id").alias("ids"))
-    rows = incoming if table is None else table.select(*incoming.columns).unionByName(incoming)
     order = F.struct("processing_time", "_id")
     win = F.max_by(F.struct("prediction", "processing_time", "_id"), order)
     merged = rows.groupBy("asin", "review_text").agg(
@@ -77,6 +82,12 @@ def merge_results(table: DataFrame | None, docs: DataFrame) -> DataFrame:
                          F.col("_w._id").alias("_id"), "ids")
 
 
+def merge_results(table: DataFrame | None, docs: DataFrame) -> DataFrame:
+    """Upsert result documents into the keyed table (None for an empty table)."""
+    incoming = to_table_rows(docs)
+    return merge_table_rows(incoming if table is None else table.select(*TABLE_COLUMNS).unionByName(incoming))
+
+
 def result_table_view(table: DataFrame) -> DataFrame:
     """The published columns of the upserted table."""
     return table.select("asin", "review_text", "prediction", "processing_time",
