@@ -141,3 +141,10 @@ def top_terms_by_class(spark: SparkSession, data_dir: str, top: int = 20) -> Dat
     return (per_term.withColumn("rank", F.row_number().over(w))
                     .where(F.col("rank") <= top)
                     .select("sentiment", F.col("rank").cast("int").alias("rank"), "term", "reviews"))
+
+
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Exact 80/20 class-preserving split of all labelled reviews with a fixed seed."""
+    from ..operators.split import stratified_split as split
+    labelled = _reviews(spark, data_dir).select("review_id", sentiment_of("overall").alias("sentiment"))
+    return split(labelled, "review_id", "sentiment", seed).select("review_id", "sentiment", "is_test")
