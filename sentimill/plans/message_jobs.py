@@ -123,3 +123,17 @@ def key_messages_by_product(spark: SparkSession, data_dir: str,
     if servers or path:
         publish(out, servers=servers, path=path)
     return out
+
+
+def score_with_custom_model(spark: SparkSession, data_dir: str, model=None,
+                            blank_on_error: bool = False) -> DataFrame:
+    """Valid messages scored by a caller's own model object applied per batch of rows.
+
+    Without ``model``, a plain-Python copy of the saved model stands in for the
+    caller's object.
+    """
+    from ..operators.custom_model import LinearTextModel, predict_with
+    obj = model if model is not None else LinearTextModel.from_model(load_saved_model(spark, data_dir))
+    rows = valid(_decoded(spark, data_dir))
+    return rows.select("partition", "offset", "asin", "reviewText",
+                       predict_with(spark, obj, "reviewText", blank_on_error).alias("prediction"))
