@@ -187,12 +187,18 @@ def _pairs(labels: list[str]) -> list[tuple[str, str]]:
 
 
 def fit_svm_pairs(spark: SparkSession, prep: Prepared) -> dict[tuple[str, str], tuple[np.ndarray, float, FitReport]]:
-    out = {}
-    for a, b in _pairs(prep.labels):
+    """One SVM per label pair; the pairs are independent, so their jobs run concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(pair):
+        a, b = pair
         rows = prep.train.where(F.col("label").isin(a, b)).withColumn(
             "y", F.when(F.col("label") == F.lit(b), F.lit(1)).otherwise(F.lit(0)))
-        out[(a, b)] = fit_linear_svm(spark, rows, prep.vocab.terms)
-    return out
+        return pair, fit_linear_svm(spark, rows, prep.vocab.terms)
+
+    pairs = _pairs(prep.labels)
+    with ThreadPoolExecutor(max_workers=len(pairs)) as pool:
+        return dict(pool.map(fit, pairs))
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
