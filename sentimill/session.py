@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
