@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,21 +40,25 @@ def build_session(app_name: str = "sentimill", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """Return the shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``; jobs never invent a
-    machine-local one. The SparkContext is pointed at it so that
-    ``DataFrame.checkpoint()`` writes there too.
+    The SparkContext is pointed at it so that ``DataFrame.checkpoint()`` writes
+    there too. Where the setting is missing, a session on a local master gets a
+    temporary folder of its own; on a cluster no machine's folder would do, so
+    the job stops.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if root:
         return root
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    root = context.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        root = tempfile.mkdtemp(prefix="sentimill-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
