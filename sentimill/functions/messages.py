@@ -39,8 +39,11 @@ def decode_message(value: Column | str) -> Column:
     ``is_object`` is false for null, empty, truncated, array, scalar and
     non-JSON bodies.
     """
-    parsed = parse_message(body_text(value))
-    is_object = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    text = body_text(value)
+    parsed = parse_message(text)
+    # The parser stops after the first object; as an array element, anything behind it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_object = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & alone, F.lit(False))
     return F.struct(
         is_object.alias("is_object"),
         F.when(is_object, F.coalesce(parsed["asin"], F.lit(""))).otherwise(F.lit("")).alias("asin"),

@@ -1,79 +1,79 @@
-"""Scoring with a caller's own Python model object, one Arrow batch at a time.
+"""Labels from a caller's own Python model.
 
-Any object with ``predict(texts: pandas.Series) -> sequence of labels`` can be
-broadcast to the executors and applied per batch. By default a model error
-fails the job; with ``blank_on_error`` the whole batch gets empty predictions
-instead, which is how a lenient stream keeps running past a bad model.
+A model is any object with ``predict(texts) -> labels``, where ``texts`` is a
+list of strings. It is loaded once per task and gets one Arrow batch of rows at
+a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from typing import Protocol
+
 import numpy as np
-import pandas as pd
-import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.text import DIGITS_PATTERN, PUNCTUATION_PATTERN, TOKEN_PATTERN, WHITESPACE_PATTERN
 from .model_io import SentimentModel
 
 
-def predict_with(spark: SparkSession, model, text: Column | str, blank_on_error: bool = False) -> Column:
-    """Column of ``model.predict`` over batches of ``text`` (null text read as '')."""
-    bc = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("string")
-    def predict(texts: pd.Series) -> pd.Series:
-        try:
-            out = bc.value.predict(texts.fillna("").astype(str))
-            return pd.Series([str(x) for x in out], index=texts.index)
-        except Exception:
-            if not blank_on_error:
-                raise
-            return pd.Series([""] * len(texts), index=texts.index)
-
-    return predict(F.col(text) if isinstance(text, str) else text)
-
-
-class LinearTextModel:
-    """A plain-Python linear text model with the same cleaning and weighting rules,
-    usable wherever a caller supplies their own model object."""
-
-    def __init__(self, labels, intercepts, stop_words, terms, idf, coef):
-        self.labels = list(labels)
-        self.intercepts = np.asarray(intercepts, dtype=np.float64)
-        self.stop = set(stop_words)
-        self.index = {t: i for i, t in enumerate(terms)}
-        self.idf = np.asarray(idf, dtype=np.float64)
-        self.coef = np.asarray(coef, dtype=np.float64)
-        self._punct = regex.compile(PUNCTUATION_PATTERN)
-        self._digits = regex.compile(DIGITS_PATTERN)
-        self._space = regex.compile(WHITESPACE_PATTERN)
-        self._token = regex.compile(TOKEN_PATTERN)
-
-    @classmethod
-    def from_model(cls, model: SentimentModel) -> "LinearTextModel":
+class TextModel(Protocol):
+    def predict(self, texts: list[str]) -> Sequence[str]: ...
+
+
+def checked_labels(model: TextModel, texts: list[str]) -> pa.Array:
+    """The model's labels as strings; a model must give one for each text."""
+    labels = pa.array([str(label) for label in model.predict(texts)], pa.string())
+    if len(labels) != len(texts):
+        raise ValueError(f"the model gave {len(labels)} labels for {len(texts)} texts")
+    return labels
+
+
+def add_labels(spark: SparkSession, rows: DataFrame, text: str, model: TextModel,
+               blanked: Accumulator | None = None) -> DataFrame:
+    """Append the column ``prediction``.
+
+    A model error stops the job. If ``blanked`` is given, the rows of a failed
+    batch get empty labels instead and are counted there.
+    """
+    shared = spark.sparkContext.broadcast(model)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [value or "" for value in batch.column(text).to_pylist()]
+            try:
+                labels = checked_labels(shared.value, texts)
+            except Exception:
+                if blanked is None:
+                    raise
+                blanked.add(len(texts))
+                labels = pa.array([""] * len(texts))
+            yield pa.RecordBatch.from_arrays([*batch.columns, labels], names=[*batch.schema.names, "prediction"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return rows.mapInArrow(label, f"{schema}, prediction string")
+
+
+class TokenModel:
+    """The saved linear model as a Python object, for texts that are tokens joined by spaces."""
+
+    def __init__(self, model: SentimentModel):
         table = model.term_table()
-        return cls(model.labels, model.intercepts, model.stop_words, table.terms, table.idf, table.coef)
-
-    def _tokens(self, text: str) -> list[str]:
-        cleaned = self._space.sub(" ", self._digits.sub("", self._punct.sub("", text.lower()))).strip(" ")
-        return [t for t in self._token.findall(cleaned) if t not in self.stop]
-
-    def predict(self, texts: pd.Series) -> list[str]:
-        order = sorted(range(len(self.labels)), key=lambda k: self.labels[k])
-        out = []
-        for text in texts:
-            counts: dict[int, int] = {}
-            for t in self._tokens(text):
-                j = self.index.get(t)
-                if j is not None:
-                    counts[j] = counts.get(j, 0) + 1
-            scores = self.intercepts.copy()
-            if counts:
-                cols = np.fromiter(counts, dtype=np.int64)
-                raw = np.fromiter(counts.values(), dtype=np.float64) * self.idf[cols]
-                scores = scores + (raw / np.sqrt((raw * raw).sum())) @ self.coef[cols]
-            best = scores.max()
-            out.append(next(self.labels[k] for k in order if scores[k] == best))
-        return out
+        order = np.argsort(np.array(model.labels))  # of equal scores, the first label by name wins
+        self.labels = np.array(model.labels)[order]
+        self.intercepts = np.asarray(model.intercepts, np.float64)[order]
+        self.weights = np.asarray(table.coef, np.float64)[:, order]
+        self.idf = np.asarray(table.idf, np.float64)
+        self.places = {term: place for place, term in enumerate(table.terms)}
+
+    def predict(self, texts: list[str]) -> Sequence[str]:
+        known = [[self.places[t] for t in text.split(" ") if t in self.places] for text in texts]
+        row = np.repeat(np.arange(len(texts)), [len(k) for k in known])
+        pairs, counts = np.unique(np.stack([row, np.fromiter((p for k in known for p in k), np.int64, len(row))]), axis=1, return_counts=True)
+        row, term = pairs
+        weight = counts * self.idf[term]
+        norm = np.sqrt(np.bincount(row, weight ** 2, len(texts)))
+        scores = np.stack([np.bincount(row, weight / norm[row] * self.weights[term, k], len(texts))
+                           for k in range(len(self.labels))], axis=1)
+        return self.labels[(scores + self.intercepts).argmax(axis=1)].tolist()

@@ -22,6 +22,8 @@ from ..functions.text import feature_tokens, load_stop_words
 from .features import MAX_BROADCAST_TERMS, TermTable, TermVectorizer, collect_term_table
 
 TERMS, CLASSES, STOP_WORDS = "terms", "classes", "stop_words"
+DIGEST = "digest"
+DIGEST_SCHEMA = "checksum string, terms long"
 
 
 def coef_column(label: str) -> str:
@@ -79,6 +81,9 @@ class SentimentModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model folder, replacing any model already there."""
         base = path.rstrip("/")
+        # The digest goes first and last: while the tables are replaced, none is there to match them.
+        digest = self._digest(self.terms)
+        spark.createDataFrame([("", 0)], DIGEST_SCHEMA).write.mode("overwrite").parquet(f"{base}/{DIGEST}")
         self.terms.write.mode("overwrite").parquet(f"{base}/{TERMS}")
         spark.createDataFrame(
             [(l, i, float(b)) for i, (l, b) in enumerate(zip(self.labels, self.intercepts))],
@@ -86,6 +91,13 @@ class SentimentModel:
         ).coalesce(1).write.mode("overwrite").parquet(f"{base}/{CLASSES}")
         spark.createDataFrame([(w,) for w in self.stop_words], "word string") \
             .coalesce(1).write.mode("overwrite").parquet(f"{base}/{STOP_WORDS}")
+        spark.createDataFrame([digest], DIGEST_SCHEMA).write.mode("overwrite").parquet(f"{base}/{DIGEST}")
+
+    @staticmethod
+    def _digest(terms: DataFrame) -> tuple[str, int]:
+        """A checksum over all terms and weights, whatever their order, and their number."""
+        row = terms.agg(F.sum(F.xxhash64(*sorted(terms.columns)).cast("decimal(38,0)")).cast("string"), F.count(F.lit(1))).first()
+        return row[0] or "", row[1]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
@@ -95,11 +107,14 @@ class SentimentModel:
             terms = spark.read.parquet(f"{base}/{TERMS}")
             classes = spark.read.parquet(f"{base}/{CLASSES}")
             stop = spark.read.parquet(f"{base}/{STOP_WORDS}")
+            saved = tuple(spark.read.parquet(f"{base}/{DIGEST}").first())
             model = cls.from_tables(terms, classes, stop)
         except Exception as err:  # the job must stop, not score with a broken model
             raise RuntimeError(f"cannot load sentiment model from {path}: {err}") from err
         if len(set(model.labels)) != len(model.labels):
             raise RuntimeError(f"damaged sentiment model at {path}: repeated labels")
+        if saved != cls._digest(terms):
+            raise RuntimeError(f"damaged sentiment model at {path}: its terms are not those that were saved")
         return model
 
 

@@ -26,7 +26,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "emptyValue": '""',
-    "nullValue": "\\N",
+    # A code point that Unicode sets aside, so no text can be mistaken for it.
+    "nullValue": "\uffff",
 }
 
 

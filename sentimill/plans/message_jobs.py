@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import decode_message, encode_json, product_key
 from ..functions.labels import LABELS
+from ..operators.custom_model import TextModel, TokenModel, add_labels
 from ..operators.model_io import load_saved_model
 from ..operators.scoring import guarded_prediction as guarded, predict_column
 from ..sources.tables import read_table
@@ -120,20 +121,21 @@ def key_messages_by_product(spark: SparkSession, data_dir: str,
     reviews = read_table(spark, data_dir, "product_reviews")
     out = reviews.select("review_id", product_key("asin").alias("key"),
                          encode_json("asin", "reviewText").alias("value"))
-    if servers or path:
-        publish(out, servers=servers, path=path)
+    publish(out, servers=servers, path=path)
     return out
 
 
-def score_with_custom_model(spark: SparkSession, data_dir: str, model=None,
+def score_with_custom_model(spark: SparkSession, data_dir: str, model: TextModel | None = None,
                             blank_on_error: bool = False) -> DataFrame:
-    """Valid messages scored by a caller's own model object applied per batch of rows.
+    """Valid messages labelled by a caller's own model object, one batch of rows at a time.
 
-    Without ``model``, a plain-Python copy of the saved model stands in for the
-    caller's object.
+    Without ``model``, the saved model takes its place as a Python object; it
+    reads the tokens that the native cleaner makes of each text. With
+    ``blank_on_error`` a batch that the model fails on gets empty labels.
     """
-    from ..operators.custom_model import LinearTextModel, predict_with
-    obj = model if model is not None else LinearTextModel.from_model(load_saved_model(spark, data_dir))
-    rows = valid(_decoded(spark, data_dir))
-    return rows.select("partition", "offset", "asin", "reviewText",
-                       predict_with(spark, obj, "reviewText", blank_on_error).alias("prediction"))
+    rows = valid(_decoded(spark, data_dir)).select("partition", "offset", "asin", "reviewText", F.col("reviewText").alias("_input"))
+    if model is None:
+        saved = load_saved_model(spark, data_dir)
+        rows, model = rows.withColumn("_input", F.array_join(saved.tokens(F.col("reviewText")), " ")), TokenModel(saved)
+    blanked = spark.sparkContext.accumulator(0) if blank_on_error else None
+    return add_labels(spark, rows, "_input", model, blanked).drop("_input")

@@ -65,9 +65,7 @@ def publish_page_reviews(spark: SparkSession, data_dir: str, servers: str | None
     """Keyed {asin, reviewText} messages of every extracted review, published when a
     broker or output path is given."""
     out = review_messages_of(_parsed(spark, data_dir))
-    if servers or path:
-        publish(out.select("key", encode_json("asin", "reviewText").alias("value")),
-                servers=servers, path=path)
+    publish(out.select("key", encode_json("asin", "reviewText").alias("value")), servers=servers, path=path)
     return out
 
 

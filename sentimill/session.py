@@ -64,3 +64,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _storage(spark: SparkSession, path: str) -> tuple:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a storage error raises instead of reading as absence."""
+    storage, target = _storage(spark, path)
+    return storage.exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder; raises if there is nothing."""
+    storage, target = _storage(spark, path)
+    return storage.getFileStatus(target).isDirectory()

@@ -56,11 +56,12 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     kept = lines.select("file_name", "line_no", body.alias("_body")).where(~is_blank(F.col("_body")))
     ok = is_json_object_text("_body")
     rec = F.from_json(F.col("_body"), TRAINING_SCHEMA)
+    rating = F.try_variant_get(F.try_parse_json("_body"), "$.overall", "variant")
     return kept.select(
         "file_name", "line_no", ok.alias("is_valid"),
         F.when(ok, rec["asin"]).alias("asin"),
         F.when(ok, rec["reviewText"]).alias("reviewText"),
-        F.when(ok, rec["overall"]).alias("overall"))
+        F.when(ok & is_json_number(rating), rec["overall"]).alias("overall"))
 
 
 def files_with_bad_lines(parsed: DataFrame) -> DataFrame:

@@ -49,19 +49,20 @@ class _Node:
     def __init__(self, tag: str, attrs: dict[str, str | None]):
         self.tag, self.attrs, self.children = tag, attrs, []
 
-    def iter(self):
-        """Descendant elements in document order."""
-        for child in self.children:
+    def walk(self):
+        """Descendant elements and strings in document order, however deep they lie."""
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
+            yield child
             if isinstance(child, _Node):
-                yield child
-                yield from child.iter()
+                waiting.extend(reversed(child.children))
+
+    def iter(self):
+        return (child for child in self.walk() if isinstance(child, _Node))
 
     def strings(self):
-        for child in self.children:
-            if isinstance(child, _Node):
-                yield from child.strings()
-            else:
-                yield child
+        return (child for child in self.walk() if not isinstance(child, _Node))
 
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()

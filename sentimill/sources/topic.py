@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists, scratch_path
+
 TOPIC = "product-reviews"
 MESSAGE_KEY = ["topic", "partition", "offset"]
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
@@ -52,25 +54,26 @@ def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def publish(messages: DataFrame, topic: str = TOPIC, servers: str | None = None,
-            path: str | None = None, options: dict[str, str] | None = None) -> None:
-    """Publish (key, value) rows: to a live topic when ``servers`` is given, else as
-    Parquet files at ``path`` (the offline stand-in for the topic).
+            path: str | None = None, options: dict[str, str] | None = None) -> str | None:
+    """Publish rows of (key, value) and return the archive they went to, if any.
 
-    Live publishing keeps the producer's durability settings: all replicas
-    acknowledge and batches are snappy-compressed.
+    With ``servers`` they go to the live topic: all replicas acknowledge and
+    batches are snappy-compressed. Otherwise they are appended to the archive
+    at ``path`` in the topic's own layout, behind the offsets already there; by
+    default to a new archive below the checkpoint folder. One writer at a time
+    may append to an archive.
     """
-    cols = [c for c in ("key", "value") if c in messages.columns]
-    rows = messages.select(*[F.col(c).cast("binary" if c == "value" else "string") for c in cols])
+    spark = messages.sparkSession
+    key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
+    rows = messages.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
     if servers:
-        writer = (rows.write.format("kafka")
-                  .option("kafka.bootstrap.servers", servers)
-                  .option("topic", topic)
-                  .option("kafka.acks", "all")
-                  .option("kafka.compression.type", "snappy"))
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        writer.save()
-    elif path:
-        messages.write.mode("append").parquet(path)
-    else:
-        raise ValueError("publish needs broker servers or an output path")
+        (rows.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+         .option("kafka.acks", "all").option("kafka.compression.type", "snappy").options(**(options or {})).save())
+        return None
+    path = path or scratch_path(spark, "topic")
+    last = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0] if path_exists(spark, path) else None
+    first = -1 if last is None else last
+    rows.select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+                (F.monotonically_increasing_id() + first + 1).alias("offset"), F.current_timestamp().alias("timestamp"),
+                F.lit(0).alias("timestampType")).write.mode("append").parquet(path)
+    return path

@@ -8,6 +8,7 @@ code runs continuously with ``trigger="1 second"``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,54 +16,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryException
 
 from ..operators.model_io import SentimentModel, load_saved_model
-from ..operators.results import TABLE_COLUMNS, merge_table_rows, result_table_view, to_table_rows
+from ..operators.results import merge_table_rows, result_table_view, to_table_rows
 from ..operators.scoring import predict_column
 from ..plans.message_jobs import decode, valid
 from ..plans.page_jobs import parsed_pages, review_messages_of
-from ..session import scratch_path
+from ..session import is_folder, path_exists, scratch_path
+from ..sources.tables import table_path
 from ..sources.topic import MESSAGE_KEY, MESSAGE_SCHEMA
-from .sinks import BatchStore, UpsertTable, fan_out, print_batch
+from .sinks import BatchStore, fan_out, print_batch
 
 SCORED_SCHEMA = ("partition int, offset bigint, asin string, reviewText string, "
                  "prediction string, processingTime timestamp")
 PAGE_MESSAGE_SCHEMA = "page_id bigint, review_index int, key string, asin string, reviewText string"
 PAGES_SCHEMA = "page_id bigint, url string, fetched_at timestamp, html string"
+TABLE_ROWS_SCHEMA = ("asin string, review_text string, prediction string, processing_time timestamp, "
+                     "_id string, ids array<string>")
 RESULT_DOCS_SCHEMA = "_id string, asin string, reviewText string, prediction string, processingTime timestamp"
-# Archived copies of a message can arrive late by days; keys are remembered this long.
-LATE_TOLERANCE = "10 days"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
-                 max_files_per_trigger: int | None = None, starting: str = "earliest") -> DataFrame:
-    """A stored table's files as a stream.
-
-    ``starting="latest"`` keeps only messages published (by their producer
-    timestamp) after the stream first starts, the file-source counterpart of
-    a topic's latest offsets.
-    """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table's files as a stream: one file, or a folder that files are added to."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(data_dir)
-    if starting == "latest":
-        import datetime as dt
-        started = dt.datetime.now(dt.timezone.utc)
-        stream = stream.where(F.col("timestamp") >= F.lit(started))
-    return stream
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # File streams watch folders; a table in one file is picked out of its own.
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(data_dir)
 
 
-def distinct_message_stream(messages: DataFrame, late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
-    """Copies of one (topic, partition, offset) once; state is bounded by the watermark."""
-    return (messages.withWatermark("timestamp", late_tolerance)
-                    .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+def new_messages(batch: DataFrame, store: BatchStore, schema: str, batch_id: int) -> DataFrame:
+    """Messages of a micro-batch, each once, that no earlier batch has stored.
 
+    An archive may hold copies of a message in any of its files. Only the
+    stretch of offsets that the batch covers is looked up in the store, so
+    nothing has to be remembered between batches and no message is too old.
+    """
+    spark, key = batch.sparkSession, ["partition", "offset"]
+    once = batch.dropDuplicates(MESSAGE_KEY)
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return once
+    stored = store.read(spark, schema, before=batch_id).where(F.col("offset").between(low, high)).select(*key)
+    return once.join(stored, key, "left_anti").select(*batch.columns)
 
-def scored_message_stream(spark: SparkSession, messages: DataFrame, model: SentimentModel) -> DataFrame:
+
+def score_messages(spark: SparkSession, messages: DataFrame, model: SentimentModel) -> DataFrame:
     """Decode, validate and score messages; processingTime is the micro-batch clock."""
-    kept = valid(decode(distinct_message_stream(messages)))
-    return kept.select("partition", "offset", "asin", "reviewText",
-                       predict_column(spark, F.col("reviewText"), model).alias("prediction"),
-                       F.current_timestamp().alias("processingTime"))
+    return valid(decode(messages)).select(
+        "partition", "offset", "asin", "reviewText",
+        predict_column(spark, F.col("reviewText"), model).alias("prediction"),
+        F.current_timestamp().alias("processingTime"))
+
+
+def first_start(spark: SparkSession, checkpoint: str) -> dt.datetime:
+    """When the stream of a checkpoint was first started; remembered beside the checkpoint."""
+    path = f"{checkpoint.rstrip('/')}-first-start"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.range(1).select(F.current_timestamp().alias("started")).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["started"]
 
 
 def start_query(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -86,17 +100,29 @@ def run_until_consumed(start: Callable[[], StreamingQuery], max_restarts: int =
 
 
 def score_review_stream(spark: SparkSession, data_dir: str, store_path: str | None = None,
-                        checkpoint: str | None = None, console: bool = True,
-                        trigger: str | None = None) -> DataFrame:
-    """Score the topic archive as a stream into the result store; returns the store content."""
+                        checkpoint: str | None = None, console: bool = False,
+                        trigger: str | None = None, messages: DataFrame | None = None,
+                        store: BatchStore | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the review topic as a stream into the result store; returns the store's content.
+
+    The source is the topic's archive, or a live topic given as ``messages``
+    (see ``read_topic_stream``). With ``trigger`` the stream goes on until it is
+    stopped; otherwise it ends when all there is has been read.
+    """
     model = load_saved_model(spark, data_dir)
-    store = BatchStore(store_path or scratch_path(spark, "scored-reviews"))
+    store = store or BatchStore(store_path or scratch_path(spark, "scored-reviews"))
     ckpt = checkpoint or scratch_path(spark, "scored-reviews-checkpoint")
-    sinks = [store.write] + ([print_batch] if console else [])
+    deliver = fan_out(store.write, *([print_batch] if console else []))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A live topic delivers each offset once; only archives hold copies.
+        fresh = batch if messages is not None else new_messages(batch, store, SCORED_SCHEMA, batch_id)
+        deliver(score_messages(spark, fresh, model), batch_id)
 
     def start() -> StreamingQuery:
-        stream = table_stream(spark, data_dir, "review_messages", MESSAGE_SCHEMA)
-        return start_query(scored_message_stream(spark, stream, model), fan_out(*sinks), ckpt, trigger)
+        source = messages if messages is not None else table_stream(
+            spark, data_dir, "review_messages", MESSAGE_SCHEMA, max_files_per_trigger)
+        return start_query(source, handle, ckpt, trigger)
 
     run_until_consumed(start)
     return store.read(spark, SCORED_SCHEMA)
@@ -120,15 +146,20 @@ def fan_out_scored_stream(spark: SparkSession, data_dir: str, store_path: str |
 
 def read_review_topic(spark: SparkSession, data_dir: str, starting: str = "earliest",
                       store_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """The topic as a stream in its own layout, copies once; offsets checkpointed per batch."""
+    """The topic as a stream in its own layout, every message once.
+
+    ``starting="latest"`` keeps messages sent after the stream's first start; a
+    restart on the same checkpoint keeps what was sent while it was down.
+    """
     store = BatchStore(store_path or scratch_path(spark, "topic-messages"))
     ckpt = checkpoint or scratch_path(spark, "topic-messages-checkpoint")
+    since = first_start(spark, ckpt) if starting == "latest" else None
 
-    def start() -> StreamingQuery:
-        stream = table_stream(spark, data_dir, "review_messages", MESSAGE_SCHEMA, starting=starting)
-        return start_query(distinct_message_stream(stream), store.write, ckpt)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        wanted = batch if since is None else batch.where(F.col("timestamp") >= F.lit(since))
+        store.write(new_messages(wanted, store, MESSAGE_SCHEMA, batch_id), batch_id)
 
-    run_until_consumed(start)
+    run_until_consumed(lambda: start_query(table_stream(spark, data_dir, "review_messages", MESSAGE_SCHEMA), handle, ckpt))
     return store.read(spark, MESSAGE_SCHEMA)
 
 
@@ -149,31 +180,21 @@ def stream_page_reviews(spark: SparkSession, data_dir: str, store_path: str | No
     return store.read(spark, PAGE_MESSAGE_SCHEMA)
 
 
-def stream_upsert_results(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                          checkpoint: str | None = None, buckets: int = 64) -> DataFrame:
+def stream_upsert_results(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the keyed result table current from a stream of result documents.
 
-    Each micro-batch is merged into the buckets its keys touch; the merge keeps
-    the latest document per key whatever the arrival order, and replaying a
-    batch changes nothing.
+    Each micro-batch is merged by key and appended; reading the table merges
+    the batches. Both merges keep the latest document per key whatever the
+    order, so replayed batches and documents change nothing, and a batch that
+    fails halfway leaves what was stored before as it is.
     """
-    table = UpsertTable(table_path or scratch_path(spark, "result-table"), ["asin", "review_text"], buckets)
+    store = BatchStore(store_path or scratch_path(spark, "result-table"))
     ckpt = checkpoint or scratch_path(spark, "result-table-checkpoint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(spark, to_table_rows(batch), _combine)
-
-    def start() -> StreamingQuery:
-        return start_query(table_stream(spark, data_dir, "result_docs", RESULT_DOCS_SCHEMA), handle, ckpt)
-
-    run_until_consumed(start)
-    current = table.read(spark)
-    if current is None:
-        return spark.createDataFrame([], "asin string, review_text string, prediction string, "
-                                         "processing_time timestamp, versions bigint")
-    return result_table_view(current)
-
+        store.write(merge_table_rows(to_table_rows(batch)), batch_id)
 
-def _combine(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    rows = incoming if current is None else current.select(*TABLE_COLUMNS).unionByName(incoming)
-    return merge_table_rows(rows)
+    run_until_consumed(lambda: start_query(
+        table_stream(spark, data_dir, "result_docs", RESULT_DOCS_SCHEMA, max_files_per_trigger), handle, ckpt))
+    return result_table_view(merge_table_rows(store.read(spark, TABLE_ROWS_SCHEMA)))

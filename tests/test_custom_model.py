@@ -1,6 +1,5 @@
 """A caller's Python model applied per batch agrees with native scoring; errors blank or fail."""
 
-import pandas as pd
 import pytest
 
 from sentimill.plans import message_jobs
@@ -9,7 +8,7 @@ from sentimill.plans import message_jobs
 class Broken:
     """A model object that always fails (made up for the test)."""
 
-    def predict(self, texts: pd.Series):
+    def predict(self, texts):
         raise ValueError("broken model")
 
 
@@ -25,3 +24,15 @@ def test_model_errors(spark, sf001):
     assert {r.prediction for r in blank.collect()} == {""}
     with pytest.raises(Exception):
         message_jobs.score_with_custom_model(spark, sf001, Broken()).collect()
+
+
+class Short:
+    """Gives one label too few (made up for the test)."""
+
+    def predict(self, texts):
+        return ["Positive"] * (len(texts) - 1)
+
+
+def test_missing_labels_are_an_error(spark, sf001):
+    with pytest.raises(Exception, match="labels for"):
+        message_jobs.score_with_custom_model(spark, sf001, Short()).collect()

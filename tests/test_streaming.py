@@ -1,12 +1,15 @@
 """Streams over stored tables: same rows as the batch jobs, and restarts add no duplicates."""
 
+import os
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sentimill.plans import message_jobs, page_jobs, result_jobs
 from sentimill.streaming import jobs
-from sentimill.streaming.sinks import BatchStore, fan_out
+from sentimill.streaming.sinks import BatchStore
 from tests.helpers import assert_rows_equal
 
 
@@ -21,30 +24,59 @@ def test_stream_equals_batch(spark, sf001):
     assert streamed.select("processingTime").distinct().count() >= 1
 
 
-def test_crash_between_store_write_and_commit_is_recovered(spark, sf001):
+class FailsOnce(BatchStore):
+    """A store whose first write of a batch fails after the rows are there."""
+
+    failed = False
+
+    def write(self, df, batch_id):
+        super().write(df, batch_id)
+        if not self.failed:
+            self.failed = True
+            raise RuntimeError("made-up failure between the store and the checkpoint")
+
+
+@pytest.fixture()
+def split_archive(spark, sf001, tmp_path):
+    """The data folder with its messages in five files, newest first."""
+    for entry in Path(sf001).iterdir():
+        if entry.name != "review_messages.parquet":
+            (tmp_path / entry.name).symlink_to(entry)
+    rows = pq.read_table(f"{sf001}/review_messages.parquet").sort_by([("timestamp", "descending")])
+    (tmp_path / "review_messages.parquet").mkdir()
+    size = -(-rows.num_rows // 5)
+    for k in range(5):
+        path = tmp_path / "review_messages.parquet" / f"part-{k}.parquet"
+        pq.write_table(rows.slice(k * size, size), path)
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    return str(tmp_path)
+
+
+def test_many_files_and_a_crash_give_the_batch_rows(spark, split_archive):
+    cols = ["partition", "offset", "asin", "reviewText", "prediction"]
     folder = tempfile.mkdtemp(prefix="stream-test-")
-    store = BatchStore(f"{folder}/store")
-    model = jobs.load_saved_model(spark, sf001)
-    crashed = {"done": False}
-
-    def crash_once_after_write(df, batch_id):
-        if not crashed["done"]:
-            crashed["done"] = True
-            raise RuntimeError("simulated failure after the store write")
-
-    def start():
-        stream = jobs.table_stream(spark, sf001, "review_messages", jobs.MESSAGE_SCHEMA)
-        handler = fan_out(store.write, crash_once_after_write)
-        return jobs.start_query(jobs.scored_message_stream(spark, stream, model), handler, f"{folder}/ckpt")
-
-    jobs.run_until_consumed(start)
-    assert crashed["done"]
-    stored = store.read(spark, jobs.SCORED_SCHEMA)
-    keys = [(r.partition, r.offset) for r in stored.collect()]
-    assert len(keys) == len(set(keys)) == message_jobs.filter_valid_messages(spark, sf001).count()
+    store = FailsOnce(f"{folder}/store")
+    streamed = jobs.score_review_stream(spark, split_archive, store=store, checkpoint=f"{folder}/ckpt", max_files_per_trigger=1)
+    expected = _rows(message_jobs.scored_messages(spark, split_archive), cols)
+    assert store.failed and len(os.listdir(f"{folder}/store")) == 5
+    assert_rows_equal(_rows(streamed, cols), expected)
     # Starting again on the same checkpoint finds nothing new and changes nothing.
-    jobs.run_until_consumed(start)
-    assert store.read(spark, jobs.SCORED_SCHEMA).count() == len(keys)
+    again = jobs.resume_review_stream(spark, split_archive, f"{folder}/store", f"{folder}/ckpt")
+    assert_rows_equal(_rows(again, cols), expected)
+
+
+def test_a_damaged_store_raises_instead_of_reading_as_empty(spark, tmp_path):
+    (tmp_path / "batch_id=0").mkdir()
+    (tmp_path / "batch_id=0" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        BatchStore(str(tmp_path)).read(spark, jobs.SCORED_SCHEMA).collect()
+    assert BatchStore(str(tmp_path / "none")).read(spark, jobs.SCORED_SCHEMA).collect() == []
+
+
+def test_published_messages_can_be_streamed(spark, sf001, tmp_path):
+    message_jobs.key_messages_by_product(spark, sf001, path=str(tmp_path / "review_messages.parquet"))
+    sent = message_jobs.key_messages_by_product(spark, sf001, path=str(tmp_path / "review_messages.parquet")).count()
+    assert jobs.read_review_topic(spark, str(tmp_path)).count() == 2 * sent
 
 
 def test_page_stream_equals_batch(spark, sf001):
@@ -56,11 +88,11 @@ def test_page_stream_equals_batch(spark, sf001):
 def test_upsert_stream_is_idempotent(spark, sf001):
     folder = tempfile.mkdtemp(prefix="upsert-test-")
     cols = ["asin", "review_text", "prediction", "processing_time", "versions"]
-    first = jobs.stream_upsert_results(spark, sf001, table_path=f"{folder}/t", checkpoint=f"{folder}/c1")
+    first = jobs.stream_upsert_results(spark, sf001, store_path=f"{folder}/t", checkpoint=f"{folder}/c1")
     expected = _rows(result_jobs.upsert_scored_results(spark, sf001), cols)
     assert_rows_equal(_rows(first, cols), expected)
     # Replaying every document through a fresh checkpoint leaves the table unchanged.
-    again = jobs.stream_upsert_results(spark, sf001, table_path=f"{folder}/t", checkpoint=f"{folder}/c2")
+    again = jobs.stream_upsert_results(spark, sf001, store_path=f"{folder}/t", checkpoint=f"{folder}/c2")
     assert_rows_equal(_rows(again, cols), expected)
 
 
