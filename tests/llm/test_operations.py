@@ -105,6 +105,17 @@ def test_quality(documents, rows, nothing):
     assert quality_rules(nothing).collect() == []
 
 
+def _fewest_bins(lengths, limit):
+    """A lower bound: pieces over half the limit stand apart, and smaller ones first fill the room beside them."""
+    best = 0
+    for least in range(limit // 2 + 1):
+        alone = sum(n > limit - least for n in lengths)
+        large = [n for n in lengths if limit / 2 < n <= limit - least]
+        small = sum(n for n in lengths if least <= n <= limit / 2)
+        best = max(best, alone + len(large) + max(0, -(-(small - len(large) * limit + sum(large)) // limit)))
+    return best
+
+
 def test_packing(documents, rows, nothing):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -116,9 +127,7 @@ def test_packing(documents, rows, nothing):
         ids = np.array(tokenizer.encode(texts[p["doc_id"]] or "", add_special_tokens=False).ids + [1], "<u4")
         assert p["ids_crc32"] == zlib.crc32(ids[p["start"]:p["start"] + p["length"]].tobytes())
         assert p["length"] == min(limit, len(ids) - limit * p["piece"])
-    # No sequence has room for two pieces of more than half its length.
-    fewest = max(-(-sum(ends.values()) // limit), sum(2 * p["length"] > limit for p in pieces))
-    assert max(ends.values()) <= limit and len(ends) <= fewest + 1
+    assert max(ends.values()) <= limit and len(ends) <= _fewest_bins([p["length"] for p in pieces], limit) + 1
     assert pack_documents(nothing, path).collect() == []
 
 
