@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.model_io import load_saved_model
 from ..operators.scoring import predict_column
+from ..session import scratch_path
 from ..sources import json_docs as J
 from ..sources.tables import read_table
 from ..sources.topic import publish
@@ -68,3 +69,19 @@ def score_replay_file(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = rows.where((F.col("asin") != "") & (F.col("reviewText") != ""))
     return kept.select("file_name", "position", "asin", "reviewText",
                        predict_column(spark, F.col("reviewText"), model).alias("prediction"))
+
+
+def score_dump_records(spark: SparkSession, data_dir: str, files: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Score every valid record of the review dumps with the saved model.
+
+    Lines come from the stored table, or from dump files on disk where ``files``
+    names them. Invalid lines give no row; their file and line number are
+    written to ``quarantine_path``, by default below the checkpoint folder.
+    """
+    model = load_saved_model(spark, data_dir)
+    lines = J.read_dump_files(spark, files) if files else read_table(spark, data_dir, "review_dump_lines")
+    parsed = J.parse_dump_lines(lines)
+    parsed.where(~F.col("is_valid")).select("file_name", "line_no").write.parquet(quarantine_path or scratch_path(spark, "bad-dump-lines"))
+    return parsed.where("is_valid").select("file_name", "line_no", "asin", "reviewText", "overall",
+                                           predict_column(spark, F.col("reviewText"), model).alias("prediction"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import label_sentiment
 from ..operators import metrics
+from ..operators.calibration import fit_sigmoids, reconcile, share
 from ..operators.model_io import SentimentModel, load_saved_model
 from ..operators.scoring import score_by_join, with_scores, needs_join_plan
 from ..session import scratch_path
@@ -65,3 +66,32 @@ def model_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     loaded = SentimentModel.load(fresh, path)
     reviews = read_table(fresh, data_dir, "product_reviews").select("review_id", "reviewText")
     return score_reviews(fresh, reviews, loaded).select("review_id", "prediction")
+
+
+def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities of every review from its pairwise SVM margins, calibrated on the rated ones."""
+    margins = read_table(spark, data_dir, "svm_margins")
+    pairs = {"neg_neu": ("Negative", "Neutral"), "neg_pos": ("Negative", "Positive"), "neu_pos": ("Neutral", "Positive")}
+    sigmoids = fit_sigmoids(margins, pairs)
+    shares = margins.select("row_id", *[share(column, sigmoids[column]).alias(column) for column in pairs])
+    negative, neutral, positive = reconcile(tuple(F.col(column) for column in pairs))
+    return shares.select("row_id", negative.alias("p_negative"), neutral.alias("p_neutral"), positive.alias("p_positive"))
+
+
+def rescore_failed_results(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Give stored results that a model failure left without a prediction the saved model's.
+
+    The repaired store is written to ``path``, by default below the checkpoint
+    folder, and returned: every document as it was, but for the predictions
+    that were empty, with ``rescored`` telling which.
+    """
+    model = load_saved_model(spark, data_dir)
+    stored = read_table(spark, data_dir, "result_docs")
+    failed = F.col("prediction") == F.lit("")
+    columns = ["_id", "asin", "reviewText", "prediction", "processingTime"]
+    repaired = score_reviews(spark, stored.where(failed).select("_id", "asin", "reviewText", "processingTime"), model, "_id")
+    whole = (stored.where(~failed).select(*columns, F.lit(False).alias("rescored"))
+             .unionByName(repaired.select(*columns, F.lit(True).alias("rescored"))))
+    path = path or scratch_path(spark, "repaired-results")
+    whole.write.parquet(path)
+    return spark.read.parquet(path).drop("processingTime")
