@@ -15,7 +15,6 @@ review to normalise.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import feature_tokens
 from .ordering import with_global_index
 
 # Largest vocabulary shipped to executors as a broadcast (terms + weights).
@@ -54,11 +52,6 @@ def with_term_counts(df: DataFrame, tokens_col: str, out: str, keep: list[str])
             (F.coalesce(F.get(st, j + 1), F.size(s)) - b).cast("long").alias("n"))).alias(out))
 
 
-def with_feature_tokens(df: DataFrame, text_col: str, stop_words: list[str],
-                        out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, feature_tokens(text_col, stop_words))
-
-
 def review_terms(docs: DataFrame, id_col: str, tokens_col: str = "tokens") -> DataFrame:
     """Long form (id, term, n): one row per document and distinct term, no shuffle."""
     counted = with_term_counts(docs, tokens_col, "_tc", [id_col])
@@ -114,10 +107,6 @@ class TermTable:
         return len(self.terms)
 
 
-def count_terms(table: DataFrame) -> int:
-    return table.count()
-
-
 def collect_term_table(table: DataFrame, coef_cols: list[str] | None = None,
                        limit: int = MAX_BROADCAST_TERMS) -> TermTable:
     """Pull (term, idf[, coefficients]) to the driver, bounded by ``limit`` rows."""
@@ -256,12 +245,3 @@ def tfidf_long_form(spark: SparkSession, docs: DataFrame, id_col: str, idf: Data
         with_vec = docs.select(F.col(id_col), vec.vectors(tokens_col).alias("_vec"))
         return vectors_long_form(with_vec, id_col, "_vec")
     return tfidf_by_join(review_terms(docs, id_col, tokens_col), idf, id_col)
-
-
-def l2_norm_check(weights: Column) -> Column:
-    """Sum of squared weights of an array (1 for unit vectors)."""
-    return F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w * w)
-
-
-def smoothed_idf(n_docs: int, doc_freq: int) -> float:
-    return math.log((1.0 + n_docs) / (1.0 + doc_freq)) + 1.0

@@ -22,17 +22,15 @@ from ..operators import features as feat
 from ..operators import metrics
 from ..operators.linear_models import FitReport, fit_linear_svm, fit_logistic
 from ..operators.model_io import SentimentModel, coef_column
-from ..operators.neighbors import approx_neighbors, exact_neighbors, searched_classes
+from ..operators.neighbors import approx_neighbors, exact_neighbors
 from ..operators.ordering import with_global_index
 from ..operators.smote import smote
 from ..operators.split import stratified_split
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources import json_docs as J
 from ..sources.tables import read_table
 
 SEED = 42
-# Classes up to this size get the exact neighbour search; larger ones the bounded one.
-EXACT_NEIGHBOR_LIMIT = 20_000
 REPORT_COLUMNS = ["label", "support", "precision", "recall", "f1"]
 
 
@@ -51,10 +49,11 @@ def usable(rows: DataFrame, text_col: str = "reviewText") -> DataFrame:
 
 
 def prepare(spark: SparkSession, rows: DataFrame, stop_words: list[str], seed: int = SEED,
-            holdout: bool = True, resample: bool = True) -> Prepared:
+            holdout: bool = True, resample: bool = True, approximate_neighbors: bool = False) -> Prepared:
     """Split, fit TF-IDF on training rows, vectorise both sides, and rebalance by SMOTE.
 
-    ``rows``: (id, reviewText, label).
+    ``rows``: (id, reviewText, label). SMOTE looks for exact neighbours, whose
+    cost grows with the square of a class; ``approximate_neighbors`` bounds it.
     """
     tokens = rows.select("id", "label", feature_tokens("reviewText", stop_words).alias("tokens"))
     if holdout:
@@ -74,9 +73,9 @@ def prepare(spark: SparkSession, rows: DataFrame, stop_words: list[str], seed: i
 
     train, test = vectors(train_tokens).persist(), vectors(test_tokens)
     if resample:
-        classes = searched_classes(train, "label")
-        search = exact_neighbors if max(classes.values(), default=0) <= EXACT_NEIGHBOR_LIMIT else approx_neighbors
-        grown = smote(train, search(train, "label"), "label", seed)
+        search = approx_neighbors if approximate_neighbors else exact_neighbors
+        neighbors = stored(search(train, "label"), "neighbors")
+        grown = stored(smote(train, neighbors, "label", seed), "training-rows")
         train = grown.select(F.col("row_id").alias("id"), F.col("sentiment").alias("label"), "terms", "weights")
     labels = sorted(LABELS)
     return Prepared(vocab, train, test, stop_words, labels)

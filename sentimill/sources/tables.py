@@ -4,13 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables the review system keeps, one Parquet data set each.
-REVIEW_TABLES = (
-    "review_messages", "product_reviews", "review_dump_lines", "replay_files",
-    "review_pages", "result_docs", "model_terms", "model_classes", "stop_words",
-)
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
