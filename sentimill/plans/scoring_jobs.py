@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import label_sentiment
 from ..operators import metrics
-from ..operators.calibration import fit_sigmoids, reconcile, share
+from ..operators.calibration import class_probabilities
 from ..operators.model_io import SentimentModel, load_saved_model
 from ..operators.scoring import score_by_join, with_scores, needs_join_plan
 from ..session import scratch_path
@@ -72,10 +72,7 @@ def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities of every review from its pairwise SVM margins, calibrated on the rated ones."""
     margins = read_table(spark, data_dir, "svm_margins")
     pairs = {"neg_neu": ("Negative", "Neutral"), "neg_pos": ("Negative", "Positive"), "neu_pos": ("Neutral", "Positive")}
-    sigmoids = fit_sigmoids(margins, pairs)
-    shares = margins.select("row_id", *[share(column, sigmoids[column]).alias(column) for column in pairs])
-    negative, neutral, positive = reconcile(tuple(F.col(column) for column in pairs))
-    return shares.select("row_id", negative.alias("p_negative"), neutral.alias("p_neutral"), positive.alias("p_positive"))
+    return class_probabilities(margins, pairs).select("row_id", "p_negative", "p_neutral", "p_positive")
 
 
 def rescore_failed_results(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -10,9 +10,12 @@ one model (SMOTE is a training step only and is not part of it).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,9 @@ from ..functions.labels import LABELS, label_sentiment
 from ..functions.text import feature_tokens, is_blank, load_stop_words
 from ..operators import features as feat
 from ..operators import metrics
+from ..operators.calibration import class_probabilities
 from ..operators.linear_models import FitReport, fit_linear_svm, fit_logistic
-from ..operators.model_io import SentimentModel, coef_column
+from ..operators.model_io import SentimentModel, coef_column, load_saved_model
 from ..operators.neighbors import approx_neighbors, exact_neighbors
 from ..operators.ordering import with_global_index
 from ..operators.smote import smote
@@ -38,7 +42,7 @@ REPORT_COLUMNS = ["label", "support", "precision", "recall", "f1"]
 class Prepared:
     vocab: feat.TermTable
     train: DataFrame      # id, label, terms, weights (after SMOTE for resampled=True)
-    test: DataFrame       # id, label, terms, weights
+    test: DataFrame       # id, label, tokens; all rows where none are held out
     stop_words: list[str]
     labels: list[str]
 
@@ -50,7 +54,7 @@ def usable(rows: DataFrame, text_col: str = "reviewText") -> DataFrame:
 
 def prepare(spark: SparkSession, rows: DataFrame, stop_words: list[str], seed: int = SEED,
             holdout: bool = True, resample: bool = True, approximate_neighbors: bool = False) -> Prepared:
-    """Split, fit TF-IDF on training rows, vectorise both sides, and rebalance by SMOTE.
+    """Split, fit TF-IDF on training rows, vectorise them, and rebalance them by SMOTE.
 
     ``rows``: (id, reviewText, label). SMOTE looks for exact neighbours, whose
     cost grows with the square of a class; ``approximate_neighbors`` bounds it.
@@ -62,7 +66,7 @@ def prepare(spark: SparkSession, rows: DataFrame, stop_words: list[str], seed: i
         test_tokens = tokens.where(F.col("is_test"))
     else:
         tokens = tokens.persist()
-        train_tokens, test_tokens = tokens, tokens.limit(0)
+        train_tokens = test_tokens = tokens
     idf = feat.fit_idf(train_tokens)
     vocab = feat.collect_term_table(idf)
     vec = feat.TermVectorizer(spark, vocab)
@@ -71,14 +75,14 @@ def prepare(spark: SparkSession, rows: DataFrame, stop_words: list[str], seed: i
         v = df.select("id", "label", vec.vectors("tokens").alias("_v"))
         return v.select("id", "label", F.col("_v.terms").alias("terms"), F.col("_v.weights").alias("weights"))
 
-    train, test = vectors(train_tokens).persist(), vectors(test_tokens)
+    train = vectors(train_tokens).persist()
     if resample:
         search = approx_neighbors if approximate_neighbors else exact_neighbors
         neighbors = stored(search(train, "label"), "neighbors")
         grown = stored(smote(train, neighbors, "label", seed), "training-rows")
         train = grown.select(F.col("row_id").alias("id"), F.col("sentiment").alias("label"), "terms", "weights")
     labels = sorted(LABELS)
-    return Prepared(vocab, train, test, stop_words, labels)
+    return Prepared(vocab, train, test_tokens.select("id", "label", "tokens"), stop_words, labels)
 
 
 def _with_y(df: DataFrame, labels: list[str]) -> DataFrame:
@@ -91,39 +95,25 @@ def _with_y(df: DataFrame, labels: list[str]) -> DataFrame:
 def fit_logistic_model(spark: SparkSession, prep: Prepared) -> tuple[SentimentModel, FitReport]:
     coef, intercepts, report = fit_logistic(spark, _with_y(prep.train, prep.labels), prep.vocab.terms,
                                             len(prep.labels))
-    rows = [(t, float(i), *[float(coef[k, j]) for k in range(len(prep.labels))])
-            for j, (t, i) in enumerate(zip(prep.vocab.terms, prep.vocab.idf))]
-    schema = "term string, idf double, " + ", ".join(f"{coef_column(l)} double" for l in prep.labels)
-    terms = spark.createDataFrame(rows, schema)
+    columns = {coef_column(label): coef[k] for k, label in enumerate(prep.labels)}
+    terms = spark.createDataFrame(pa.table({"term": prep.vocab.terms, "idf": prep.vocab.idf, **columns}))
     model = SentimentModel(prep.labels, [float(b) for b in intercepts], prep.stop_words, terms)
     return model, report
 
 
-def _report(pred: DataFrame) -> DataFrame:
-    return metrics.class_report(metrics.confusion_matrix(pred, "label", "predicted")).select(*REPORT_COLUMNS)
+def model_predictions(spark: SparkSession, model: SentimentModel, prep: Prepared) -> DataFrame:
+    """(label, predicted) of the hold-out rows."""
+    scores = prep.test.select("label", model.vectorizer(spark).scores("tokens").alias("scores"))
+    return scores.select("label", model.prediction_of(F.col("scores")).alias("predicted"))
+
+
+def _report(matrix: DataFrame) -> DataFrame:
+    return metrics.class_report(matrix).select(*REPORT_COLUMNS)
 
 
 def holdout_report(spark: SparkSession, model: SentimentModel, prep: Prepared) -> DataFrame:
     """Per-label support, precision, recall and F1 of the model on the hold-out rows."""
-    table = model.term_table()
-    vec = feat.TermVectorizer(spark, table)
-    scores = _scores_from_vectors(spark, prep.test, table)
-    pred = scores.select("label", model.prediction_of(F.col("scores")).alias("predicted"))
-    return _report(pred)
-
-
-def _scores_from_vectors(spark: SparkSession, vectors: DataFrame, table: feat.TermTable) -> DataFrame:
-    """Class scores of already-weighted vectors: intercept + weights . coefficients."""
-    terms = spark.createDataFrame(
-        [(t, *[float(x) for x in table.coef[j]]) for j, t in enumerate(table.terms)],
-        "term string, " + ", ".join(f"c{k} double" for k in range(table.coef.shape[1])))
-    long = vectors.select("id", "label", F.explode_outer(F.arrays_zip("terms", "weights")).alias("_p"))
-    joined = long.join(terms, long["_p.terms"] == terms["term"], "left")
-    k = table.coef.shape[1]
-    sums = joined.groupBy("id", "label").agg(
-        *[F.sum(F.coalesce(F.col("_p.weights") * F.col(f"c{c}"), F.lit(0.0))).alias(f"s{c}") for c in range(k)])
-    return sums.select("id", "label", F.array(*[F.lit(float(table.intercepts[c])) + F.col(f"s{c}")
-                                                for c in range(k)]).alias("scores"))
+    return _report(metrics.confusion_matrix(model_predictions(spark, model, prep)))
 
 
 def _labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,40 +166,44 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     coef, intercepts, fit = fit_logistic(spark, _with_y(prep.train, prep.labels), prep.vocab.terms,
                                          len(prep.labels))
     print(f"logistic regression: converged={fit.converged} iterations={fit.iterations}", flush=True)
-    rows = [(l, t, float(coef[k, j])) for k, l in enumerate(prep.labels) for j, t in enumerate(prep.vocab.terms)]
-    rows += [(l, None, float(intercepts[k])) for k, l in enumerate(prep.labels)]
-    return spark.createDataFrame(rows, "label string, term string, coefficient double")
+    terms = [*prep.vocab.terms, None]
+    parts = [pa.table({"label": [label] * len(terms), "term": terms, "coefficient": np.append(coef[k], intercepts[k])})
+             for k, label in enumerate(prep.labels)]
+    return spark.createDataFrame(pa.concat_tables(parts))
 
 
 def _pairs(labels: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(labels) for b in labels[i + 1:]]
 
 
-def fit_svm_pairs(spark: SparkSession, prep: Prepared) -> dict[tuple[str, str], tuple[np.ndarray, float, FitReport]]:
-    """One SVM per label pair; the pairs are independent, so their jobs run concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
+def fit_svm_pairs(spark: SparkSession, train: DataFrame, vocab: feat.TermTable, labels: list[str]) -> feat.TermTable:
+    """One SVM per label pair, as the columns of one coefficient table.
 
+    The pairs are independent, so their jobs run concurrently.
+    """
     def fit(pair):
         a, b = pair
-        rows = prep.train.where(F.col("label").isin(a, b)).withColumn(
-            "y", F.when(F.col("label") == F.lit(b), F.lit(1)).otherwise(F.lit(0)))
-        return pair, fit_linear_svm(spark, rows, prep.vocab.terms)
+        rows = train.where(F.col("label").isin(a, b)).withColumn("y", F.when(F.col("label") == F.lit(b), 1).otherwise(0))
+        coefficients, intercept, report = fit_linear_svm(spark, rows, vocab.terms)
+        print(f"svm {a}/{b}: converged={report.converged} iterations={report.iterations}", flush=True)
+        return coefficients, intercept
 
-    pairs = _pairs(prep.labels)
+    pairs = _pairs(labels)
     with ThreadPoolExecutor(max_workers=len(pairs)) as pool:
-        return dict(pool.map(fit, pairs))
+        fits = list(pool.map(fit, pairs))
+    return feat.TermTable(vocab.terms, vocab.idf, np.stack([w for w, _ in fits], axis=1), np.array([b for _, b in fits]))
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-versus-one linear SVMs (hinge, C = 1) on all usable reviews: coefficients per pair."""
     stop = load_stop_words(read_table(spark, data_dir, "stop_words"))
     prep = prepare(spark, _labelled_reviews(spark, data_dir), stop, holdout=False, resample=False)
-    rows = []
-    for (a, b), (w, b0, fit) in fit_svm_pairs(spark, prep).items():
-        print(f"svm {a}/{b}: converged={fit.converged} iterations={fit.iterations}", flush=True)
-        rows += [(a, b, t, float(w[j])) for j, t in enumerate(prep.vocab.terms)]
-        rows.append((a, b, None, float(b0)))
-    return spark.createDataFrame(rows, "label_a string, label_b string, term string, coefficient double")
+    svm = fit_svm_pairs(spark, prep.train, prep.vocab, prep.labels)
+    terms = [*svm.terms, None]
+    parts = [pa.table({"label_a": [a] * len(terms), "label_b": [b] * len(terms), "term": terms,
+                       "coefficient": np.append(svm.coef[:, k], svm.intercepts[k])})
+             for k, (a, b) in enumerate(_pairs(prep.labels))]
+    return spark.createDataFrame(pa.concat_tables(parts))
 
 
 def svm_votes(scores: DataFrame, pairs: list[tuple[str, str]], labels: list[str]) -> DataFrame:
@@ -227,17 +221,66 @@ def svm_votes(scores: DataFrame, pairs: list[tuple[str, str]], labels: list[str]
     return scores.select("label", pick.alias("predicted"))
 
 
-def evaluate_review_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression and one-vs-one linear SVM on one shared split: class reports."""
+@dataclass
+class Candidates:
+    """Two new classifiers' confusion matrices on one hold-out, and what they were prepared from."""
+
+    prepared: Prepared
+    matrices: dict[str, DataFrame]
+
+
+def train_candidates(spark: SparkSession, data_dir: str) -> Candidates:
+    """Train logistic regression and one-versus-one SVMs on the same rows."""
     stop = load_stop_words(read_table(spark, data_dir, "stop_words"))
     prep = prepare(spark, _labelled_reviews(spark, data_dir), stop)
     model, _ = fit_logistic_model(spark, prep)
-    logistic = holdout_report(spark, model, prep).withColumn("model", F.lit("logistic"))
-    fits = fit_svm_pairs(spark, prep)
-    pairs = list(fits)
-    table = feat.TermTable(prep.vocab.terms, prep.vocab.idf,
-                           np.stack([fits[p][0] for p in pairs], axis=1),
-                           np.array([fits[p][1] for p in pairs]))
-    svm_pred = svm_votes(_scores_from_vectors(spark, prep.test, table), pairs, prep.labels)
-    svm = _report(svm_pred).withColumn("model", F.lit("linear_svm"))
-    return logistic.unionByName(svm).select("model", *REPORT_COLUMNS)
+    svm = fit_svm_pairs(spark, prep.train, prep.vocab, prep.labels)
+    margins = prep.test.select("label", feat.TermVectorizer(spark, svm).scores("tokens").alias("scores"))
+    return Candidates(prep, {
+        "logistic": metrics.confusion_matrix(model_predictions(spark, model, prep)),
+        "linear_svm": metrics.confusion_matrix(svm_votes(margins, _pairs(prep.labels), prep.labels)),
+    })
+
+
+def _by_model(reports: dict[str, DataFrame]) -> DataFrame:
+    named = [report.select(F.lit(name).alias("model"), "*") for name, report in reports.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
+def evaluate_review_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression and one-vs-one linear SVM on one shared split: class reports.
+
+    Each model's accuracy and averages are printed; ``compare_candidate_models`` returns them.
+    """
+    matrices = train_candidates(spark, data_dir).matrices
+    _by_model({name: metrics.report_summary(matrix) for name, matrix in matrices.items()}).show(truncate=False)
+    return _by_model({name: _report(matrix) for name, matrix in matrices.items()})
+
+
+def compare_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and averages of two newly trained models and the saved one on the same hold-out reviews."""
+    found = train_candidates(spark, data_dir)
+    saved = model_predictions(spark, load_saved_model(spark, data_dir), found.prepared)
+    matrices = found.matrices | {"saved": metrics.confusion_matrix(saved)}
+    return _by_model({name: metrics.report_summary(matrix) for name, matrix in matrices.items()})
+
+
+def calibrate_svm(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = SEED) -> DataFrame:
+    """Class probabilities of every usable review from linear SVMs that were not trained on it.
+
+    Reviews are dealt into folds by a hash of their id. The margins of a fold
+    come from SVMs fitted on the other folds; the sigmoids that turn margins into
+    probabilities are fitted on the margins of all folds.
+    """
+    stop = load_stop_words(read_table(spark, data_dir, "stop_words"))
+    prep = prepare(spark, _labelled_reviews(spark, data_dir), stop, holdout=False, resample=False)
+    fold = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(folds))
+    pairs = {f"{a}_{b}".lower(): (a, b) for a, b in _pairs(prep.labels)}
+    parts = []
+    for k in range(folds):
+        svm = feat.TermVectorizer(spark, fit_svm_pairs(spark, prep.train.where(fold != k), prep.vocab, prep.labels))
+        margins = prep.test.where(fold == k).select("id", "label", svm.scores("tokens").alias("scores"))
+        parts.append(margins.select("id", "label", *[F.get("scores", i).alias(name) for i, name in enumerate(pairs)]))
+    margins = stored(reduce(DataFrame.unionByName, parts), "margins")
+    return class_probabilities(margins, pairs).select(
+        F.col("id").alias("review_id"), "label", "p_negative", "p_neutral", "p_positive")

@@ -27,6 +27,12 @@ def sf001():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small():
+    from tests.helpers import data_dir
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     from tests.helpers import data_root

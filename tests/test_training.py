@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from sentimill.operators.linear_models import fit_logistic, lbfgs
+from sentimill.operators.linear_models import fit_linear_svm, fit_logistic, lbfgs
 
 
 def test_lbfgs_on_a_quadratic():
@@ -35,6 +35,59 @@ def test_logistic_fit_is_the_optimum(spark):
     assert np.abs(p.sum(0)).max() < 1e-6
 
 
+def _svm_by_pairs(x, sign, sweeps=3000):
+    """The hinge objective's dual, solved by improving two multipliers at a time."""
+    a = np.zeros(len(x))
+    for _ in range(sweeps):
+        for i in range(len(x)):
+            for j in range(i):
+                # Moving a[i] by t and a[j] by -sign[i] * sign[j] * t keeps their signed sum.
+                direction = x[i] - x[j]
+                w = (a * sign) @ x
+                step = (sign[i] - sign[j] - w @ direction) / max(direction @ direction, 1e-12)
+                low, high = -np.inf, np.inf
+                for k, way in ((i, sign[i]), (j, -sign[j])):
+                    ends = sorted(((0 - a[k]) / way, (1 - a[k]) / way))
+                    low, high = max(low, ends[0]), min(high, ends[1])
+                step = np.clip(step, low, high)
+                a[i] += sign[i] * step
+                a[j] -= sign[j] * step
+    w = (a * sign) @ x
+    inside = (a > 1e-6) & (a < 1 - 1e-6)
+    return w, np.mean(sign[inside] - x[inside] @ w)
+
+
+def test_svm_fit_is_the_optimum(spark):
+    random = np.random.default_rng(5)
+    x = random.random((14, 4)) * (random.random((14, 4)) < 0.7)
+    y = (x[:, 0] + 0.3 * random.random(14) > 0.5).astype(int)
+    vocab = ["a", "b", "c", "d"]
+    rows = [(int(label), [t for t, v in zip(vocab, row) if v], [float(v) for v in row if v]) for label, row in zip(y, x)]
+    df = spark.createDataFrame(rows, "y int, terms array<string>, weights array<double>")
+    w, b, report = fit_linear_svm(spark, df, vocab)
+    expected_w, expected_b = _svm_by_pairs(x, 2.0 * y - 1, 400)
+    assert report.converged
+    assert np.abs(w - expected_w).max() < 1e-4
+    assert abs(b - expected_b) < 1e-4
+
+
+def test_out_of_fold_probabilities(spark, small):
+    from sentimill.plans import training_jobs
+    rows = training_jobs.calibrate_svm(spark, small, folds=2).collect()
+    assert len({r.review_id for r in rows}) == len(rows) > 0
+    assert all(abs(r.p_negative + r.p_neutral + r.p_positive - 1) < 1e-9 for r in rows)
+    mean = {label: np.mean([r.p_positive for r in rows if (r.label == "Positive") == label]) for label in (True, False)}
+    assert mean[True] > mean[False]
+
+
+def test_candidates_share_one_hold_out(spark, small):
+    from sentimill.plans import training_jobs
+    rows = {r.model: r for r in training_jobs.compare_candidate_models(spark, small).collect()}
+    assert set(rows) == {"logistic", "linear_svm", "saved"}
+    assert len({r.support for r in rows.values()}) == 1
+    assert all(abs(r.accuracy - r.weighted_recall) < 1e-9 for r in rows.values())
+
+
 def test_trained_model_beats_the_majority_baseline(spark, sf001):
     from sentimill.plans import training_jobs
     report = training_jobs.train_review_classifier(spark, sf001).collect()
