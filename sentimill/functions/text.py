@@ -66,12 +66,14 @@ def tokenize(cleaned: Column | str) -> Column:
 
 
 def remove_stop_words(tokens: Column | str, stop_words: list[str]) -> Column:
-    """Drop tokens equal to a stop word, keeping the order and repeats of the rest."""
+    """Drop tokens equal to a stop word, keeping the order and repeats of the rest.
+
+    Spark turns a long ``isin`` list into a hash set, so a token costs one lookup.
+    """
     tokens = _col(tokens)
     if not stop_words:
         return tokens
-    stop = F.lit(sorted(set(stop_words)))
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: ~t.isin(sorted(set(stop_words))))
 
 
 def feature_tokens(text: Column | str, stop_words: list[str]) -> Column:
