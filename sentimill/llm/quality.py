@@ -37,12 +37,17 @@ BANDS = (
     (2_048, 0.460, 0.66),
     (4_096, 0.440, 0.60),
     (8_192, 0.420, 0.56),
-    (16_384, 0.406, 0.53),
-    (32_768, 0.396, 0.52),
-    (65_536, 0.387, 0.50),
+    (16_384, 0.402, 0.53),
+    (32_768, 0.390, 0.52),
+    (65_536, 0.378, 0.50),
+    (131_072, 0.366, 0.50),
+    (262_144, 0.354, 0.50),
+    (524_288, 0.350, 0.50),
+    (1_048_576, 0.347, 0.50),  # the compressor looks back 2 MB at most, so shares hardly fall from here on
 )
-# The same limits for every whole chunk of CHUNK_BYTES.
-CHUNK_BAND = (0.434, 0.60)
+# The same limits for every whole chunk of CHUNK_BYTES. A text of 10 MB has some
+# 2500 chunks, all of which must pass, so the limits leave room for rare ones.
+CHUNK_BAND = (0.425, 0.60)
 
 
 def _duplicate_lines(words: Words) -> np.ndarray:

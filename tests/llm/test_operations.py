@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -18,6 +19,7 @@ from sentimill.llm.personal_data import PATTERNS, find_personal_data, mask
 from sentimill.llm.quality import quality_rules
 from sentimill.llm.repeat_removal import remove_repeats
 from sentimill.llm.sharding import shard_documents
+from tests.helpers import data_dir
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -105,6 +107,24 @@ def test_quality(documents, rows, nothing):
     assert quality_rules(nothing).collect() == []
 
 
+def test_long_clean_texts_are_kept_in_every_language(spark):
+    folder, draw = data_dir("sf0.1"), random.Random(7)
+    good = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1"), "doc_id")
+    sentences = {}
+    for row in good.orderBy("doc_id").select("lang", "text").collect():
+        sentences.setdefault(row["lang"], {}).update(dict.fromkeys(re.split(r"(?<=[.!?])\s+", row["text"] or "")))
+    texts = []
+    for found in sentences.values():
+        text = " ".join(found)
+        texts += [text[:size] for size in (70_000, 140_000, 270_000, 500_000)]
+        # Longer than the sentences at hand: their words in random order.
+        texts += [" ".join(draw.choices(text.split(), k=size // 6)) for size in (2_000_000, 10_000_000)]
+    texts.append(texts[0] * 20)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    kept = _by_id(quality_rules(frame), "kept")
+    assert len(sentences) == 4 and kept == {k: (k < len(texts) - 1,) for k in range(len(texts))}
+
+
 def _fewest_bins(lengths, limit):
     """A lower bound: pieces over half the limit stand apart, and smaller ones first fill the room beside them."""
     best = 0
