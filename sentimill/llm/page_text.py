@@ -1,10 +1,12 @@
 """The main text of web pages, by what the pages of a host agree on.
 
-Every page's containers are scored by the running text they hold. A page then
-votes for the path of its best container, written as tags and classes without
-numbers, and the path with most votes on a host is used for all its pages. A
-single page with odd scores thus follows its host's layout; a page that lacks
-the path uses its own best container.
+Every page's containers are scored by the running text they hold. From the best
+one the search climbs to the part that holds the whole article, headline and
+further sections included. A page then votes for the path of that container,
+written as tags and classes without numbers, and the path with most votes on a
+host is used for all its pages, with all containers that have it. A single page
+with odd scores thus follows its host's layout; a page that lacks the path uses
+its own container.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb b
 class Container:
     path: str
     aside: bool
+    parent: Container | None = None
+    headed: bool = False  # holds a main heading
     blocks: list[tuple[int, str]] = field(default_factory=list)
     score: float = 0.0
 
@@ -63,7 +67,7 @@ def containers(page: str) -> list[Container]:
     stack: list[tuple[str, Container]] = [("", root)]
     found, pieces, number, at = [root], [], 0, 0
 
-    def end_block() -> None:
+    def end_block(heading: bool = False) -> None:
         nonlocal number
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
@@ -72,6 +76,7 @@ def containers(page: str) -> list[Container]:
             for _, holder in reversed(stack):
                 holder.blocks.append((number, text))
                 holder.score += share * len(text)
+                holder.headed |= heading
                 share *= 0.9
             number += 1
 
@@ -83,7 +88,7 @@ def containers(page: str) -> list[Container]:
             pieces.append(" ")
         if tag not in BLOCKS and tag not in ASIDE_TAGS:
             continue
-        end_block()
+        end_block(heading=tag == "h1" and bool(token[1]))
         if tag not in CONTAINERS and tag not in ASIDE_TAGS:
             continue
         if token[1]:
@@ -94,7 +99,7 @@ def containers(page: str) -> list[Container]:
             labels, aside = _labels(token[3])
             parent = stack[-1][1]
             aside = parent.aside or tag in ASIDE_TAGS or aside and tag not in ("html", "body", "main", "article")
-            new = Container(f"{parent.path}>{tag}{labels}", aside)
+            new = Container(f"{parent.path}>{tag}{labels}", aside, parent)
             found.append(new)
             stack.append((tag, new))
     pieces.append(page[at:])
@@ -102,9 +107,23 @@ def containers(page: str) -> list[Container]:
     return found
 
 
-def best(found: list[Container], path: str | None = None) -> Container:
-    """The container with the highest score, among those with the given path if there are any."""
-    return max([c for c in found if c.path == path and c.blocks] or found, key=lambda c: c.score)
+def whole_article(found: list[Container]) -> Container:
+    """The closest container around the best-scored one that holds all text around it.
+
+    An ``article`` or ``main`` with a main heading is complete; what stands beside it is left out.
+    """
+    whole = holder = max(found, key=lambda c: c.score)
+    while holder.parent and not (holder.headed and re.search(r">(article|main)[^>]*$", holder.path)):
+        holder = holder.parent
+        if len(holder.blocks) > len(whole.blocks):
+            whole = holder
+    return whole
+
+
+def main_blocks(found: list[Container], path: str | None) -> list[str]:
+    """The text of all containers with the given path, in page order, or else of the page's own article."""
+    chosen = [c for c in found if c.path == path and c.blocks] or [whole_article(found)]
+    return [text for c in chosen for _, text in c.blocks]
 
 
 def host(url: str) -> F.Column:
@@ -115,7 +134,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """The path that most pages of each host vote for; of equals, the first by name."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            paths = [best(containers(page or "")).path for page in batch.column("html").to_pylist()]
+            paths = [whole_article(containers(page or "")).path for page in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], names=["host", "path"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").groupBy("host", "path").count()
@@ -135,7 +154,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            found = ["\n".join(text for _, text in best(containers(page or ""), path).blocks)
+            found = ["\n".join(main_blocks(containers(page or ""), path))
                      for page, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()),
                                               pa.array(map(len, found), pa.int64())], names=["page_id", "url", "text", "n_chars"])

@@ -204,6 +204,20 @@ def test_page_text(spark):
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in rows} == {k: (text, len(text)) for k in range(5)} | {7: ("", 0), 8: ("", 0)}
 
 
+def test_page_text_keeps_headlines_and_sections_outside_the_largest_part(spark):
+    long = "Long body text of the article goes on and on. " * 9
+    bodies = {
+        "a": "<article><h1>Head</h1><div class='entry-content'><p>{0}</p></div></article><div class='teaser'>Other story</div>",
+        "b": "<main><h1>Head</h1><div><div class='text'><p>{0}</p></div></div></main>",
+        "c": "<h1>Head</h1><section><p>{0}</p></section><section><p>Second.</p></section><section><p>Third.</p></section>",
+        "d": "<article class='part'><h1>Head</h1><p>{0}</p></article><article class='part'><h1>Second.</h1></article>",
+    }
+    pages = [(name, f"http://{name}.example.com/", f"<body><nav>Menu</nav>{body.format(long)}<footer>End</footer></body>") for name, body in bodies.items()]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
+    start = "Head\n" + long.strip()
+    assert found == {"a": start, "b": start, "c": start + "\nSecond.\nThird.", "d": start + "\nSecond."}
+
+
 def test_personal_data(documents, rows, nothing, spark):
     found = _by_id(find_personal_data(documents), "spans")
     text = dict(rows)[rows[-1][0]]
