@@ -1,7 +1,8 @@
 """Recognising licences by their sentences.
 
-Texts are cut into sentences and normalised, known sentences are replaced by
-their identifiers, and the order in which identifiers follow one another
+Texts are normalised to plain words, so that line breaks and comment marks do
+not matter. Known wordings are replaced by their identifiers wherever they
+stand between whole words, and the order in which identifiers follow one another
 decides which licence was stated. A rule may name sentences that must come in
 that order, with other text between them.
 """
@@ -16,7 +17,6 @@ from sentimill.llm.storage import texts
 # Identifier and wording of licence sentences, in lower case without punctuation.
 SENTENCES = (
     ("apache-notice", "licensed under the apache license version 2 0"),
-    ("apache-notice", "licensed under the apache license version 2 0 the license"),
     ("apache-compliance", "you may not use this file except in compliance with the license"),
     ("apache-copy", "you may obtain a copy of the license at http www apache org licenses license 2 0"),
     ("apache-as-is", "unless required by applicable law or agreed to in writing software distributed under the license "
@@ -48,6 +48,52 @@ SENTENCES = (
     ("cc-by-nc-notice", "licensed under cc by nc 4 0"),
     ("cc-by-notice", "licensed under cc by 4 0"),
     ("cc-by-sa-notice", "licensed under cc by sa 4 0"),
+    ("mpl-2-notice", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc0-notice", "has waived all copyright and related or neighboring rights to"),
+    ("unlicense-grant", "this is free and unencumbered software released into the public domain"),
+)
+
+# What leads up to the name of a licence in a notice.
+_UNDER = (r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|offered|shared|covered|modify it)(?: \w+)? (?:under|by) "
+          r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?|spdx license identifier )")
+_LICENCE = "(?: public)?(?: licen[sc]e)?"
+_GNU = (("lgpl", "(?:lesser|library) general public licen[sc]e|lgpl", ("2.1", "3.0")), ("agpl", "affero general public licen[sc]e|agpl", ("3.0",)),
+        ("gpl", "general public licen[sc]e|gpl", ("2.0", "3.0")))
+
+
+def _gnu_forms() -> list[tuple[str, str]]:
+    """Notices of the GNU licences: by version, those that allow later versions first."""
+    forms = []
+    for key, name, versions in _GNU:
+        for version in versions:
+            number = version.removesuffix(".0").replace(".", " ") + ("(?: 0)?" if version.endswith(".0") else "")
+            full = (rf"{_UNDER}(?:(?:gnu )?(?:{name})(?: \w?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version)? ?v? ?{number}"
+                    rf"|version {number} of the (?:gnu )?(?:{name}))")
+            later = r"(?: of the licen[sc]e)?(?: as published by the free software foundation)? (?:or )?(?:at your option )?(?:any )?later(?: version)?"
+            short = f"{key}-{version.removesuffix('.0').replace('.', '-')}"
+            forms += [(f"{short}-later-notice", full + later), (f"{short}-notice", full + "(?: only)?")]
+    return forms
+
+
+# Identifier and pattern of wordings that vary, tried in this order.
+FORMS = (
+    *_gnu_forms(),
+    ("bsd-names", "neither the names? of .{1,120}? n?or the names of (?:its|his|her|their) contributors may be used to endorse or promote "
+                  "products derived from this software without specific prior written permission"),
+    ("isc-grant", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted "
+                  "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("apache-notice", rf"{_UNDER}apache(?: software)?{_LICENCE}(?: version)? v?2(?: 0)?"),
+    ("mit-notice", rf"{_UNDER}(?:mit|expat){_LICENCE}"),
+    ("bsd-3-notice", rf"{_UNDER}(?:bsd 3|3|three|new|modified)(?: clause)?(?: bsd)?{_LICENCE}(?<= bsd|clause|licen[sc]e)"),
+    ("bsd-2-notice", rf"{_UNDER}(?:bsd 2|2|two|simplified)(?: clause)?(?: bsd)?{_LICENCE}(?<= bsd|clause|licen[sc]e)"),
+    ("isc-notice", rf"{_UNDER}isc{_LICENCE}"),
+    ("mpl-2-notice", rf"{_UNDER}(?:mozilla public licen[sc]e|mpl)(?: version)? ?v? ?2(?: 0)?"),
+    ("epl-2-notice", rf"{_UNDER}(?:eclipse public licen[sc]e|epl)(?: version)? ?v? ?2(?: 0)?"),
+    ("epl-1-notice", rf"{_UNDER}(?:eclipse public licen[sc]e|epl)(?: version)? ?v? ?1(?: 0)?"),
+    ("cc0-notice", rf"{_UNDER}(?:creative commons )?(?:cc0|cc zero|zero)(?: v?1 0)?(?: universal)?"),
+    ("unlicense-notice", rf"{_UNDER}unlicen[sc]e"),
+    *((f"cc-by{part}-notice", rf"{_UNDER}(?:cc by{part.replace('-', ' ')}|creative commons attribution{words})(?: international)?{_LICENCE}(?: version)? 4 0")
+      for part, words in (("-nc", " non ?commercial"), ("-sa", " share ?alike"), ("", ""))),
 )
 
 # Licence and the sentences that state it, in their order. Earlier rules take their sentences first.
@@ -65,24 +111,39 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
+    ("MPL-2.0", ("mpl-2-notice",)),
+    ("CC0-1.0", ("cc0-notice",)),
+    ("Unlicense", ("unlicense-grant",)),
+)
+# Further licences that a notice alone states.
+NOTICES = (
+    *((f"{key.upper()}-{version}-{kind}", (f"{key}-{version.removesuffix('.0').replace('.', '-')}{part}-notice",))
+      for key, _, versions in _GNU for version in versions for part, kind in (("-later", "or-later"), ("", "only"))),
+    ("BSD-3-Clause", ("bsd-3-notice",)), ("BSD-2-Clause", ("bsd-2-notice",)), ("ISC", ("isc-notice",)),
+    ("EPL-2.0", ("epl-2-notice",)), ("EPL-1.0", ("epl-1-notice",)), ("Unlicense", ("unlicense-notice",)),
 )
 
 
-def sentences(text: Column) -> Column:
-    """Normalised sentences: lower case, words of letters and digits, single spaces.
+def plain_words(text: Column) -> Column:
+    """Lower-case words of letters and digits between single spaces; a plus behind a version reads "or later"."""
+    uncommented = F.regexp_replace(text, r"(?im)^[ \t]*(?:rem|dnl)[ \t]", " ")
+    words = F.regexp_replace(F.lower(F.regexp_replace(uncommented, r"(?<=[0-9])\+", " or later ")), r"[^\p{L}\p{N}]+", " ")
+    return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
 
-    Sentences end at a stop followed by white space, at a colon, and at line
-    breaks, unless the next line goes on in lower case.
-    """
-    joined = F.regexp_replace(text, r"(?<![.!?:;])[ \t]*\r?\n[ \t]*(?=[a-z])", " ")
-    parts = F.split(F.lower(joined), r"[.!?:;][\s\p{Punct}]*\s|[\r\n]+|:(?!//)")
-    return F.transform(parts, lambda part: F.trim(F.regexp_replace(part, r"[^\p{L}\p{N}]+", " ")))
+
+def sentence_ids(text: Column) -> Column:
+    """Identifiers of the known wordings in a text, in their order."""
+    notices = [pair for pair in SENTENCES if pair[0].endswith("-notice")]
+    marked = plain_words(text)
+    for name, wording in (*(pair for pair in SENTENCES if pair not in notices), *FORMS, *notices):
+        marked = F.regexp_replace(marked, f"(?<= )(?<! not )(?:{wording})(?= )", f"<{name}>")
+    return F.regexp_extract_all(marked, F.lit("<([a-z0-9-]+)>"), F.lit(1))
 
 
 def _licences(sequence: Column) -> Column:
     """Apply the rules in order to identifiers written as ``<a><b>...``; each match uses its sentences up."""
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(".*?".join(f"<{part}>" for part in parts)).alias("pattern"))
-                      for name, parts in RULES])
+                      for name, parts in (*RULES, *NOTICES)])
     start = F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("names"))
 
     def step(state: Column, rule: Column) -> Column:
@@ -101,13 +162,10 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     Null texts state none. Known sentences that no rule covers are listed in
     sentence_ids alone.
     """
-    known = {wording: name for name, wording in SENTENCES}
-    names = F.create_map(*[F.lit(part) for pair in known.items() for part in pair])
-    wordings = F.array(*map(F.lit, known))
-    # Every known sentence has one of these in it; other texts need no cutting up.
-    hint = F.lower("text").rlike("licen|permi|redistribut|without any warranty")
-    kept = F.filter(sentences(F.col("text")), lambda s: F.array_contains(wordings, s))
-    ids = F.when(hint, F.transform(kept, lambda s: names[s])).otherwise(F.array().cast("array<string>"))
+    # Every known wording has one of these in it; other texts need no closer look.
+    hint = F.lower("text").rlike("licen|permi|redistribut|without any warranty|unencumbered|neighboring|gpl|"
+                                 r"under\s+(the\s+)?(terms|version|mit|expat|apache|bsd|isc|mpl|epl|cc|creative|[23])")
+    ids = F.when(hint, sentence_ids(F.col("text")))
     found = texts(documents).select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentence_ids"))
     sequence = F.concat_ws("", F.transform("sentence_ids", lambda s: F.concat(F.lit("<"), s, F.lit(">"))))
     return found.select("doc_id", F.size("sentence_ids").cast("long").alias("n_sentences"), "sentence_ids",

@@ -215,6 +215,29 @@ def test_page_text_keeps_headlines_and_sections_outside_the_largest_part(spark):
     pages = [(name, f"http://{name}.example.com/", f"<body><nav>Menu</nav>{body.format(long)}<footer>End</footer></body>") for name, body in bodies.items()]
     found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
     start = "Head\n" + long.strip()
+def test_licences_in_running_text_and_comments(spark):
+    stated = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "It is not licensed under the MIT License.": [],
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal\n"
+        "# in the Software without restriction, including without limitation the rights\n# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "# copies of the Software, and to permit persons to whom the Software is\n# furnished to do so, subject to the following conditions:\n#\n"
+        "# The above copyright notice and this permission notice shall be included in all\n# copies or substantial portions of the Software.": ["MIT"],
+        " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.": ["GPL-2.0-or-later"],
+        "// SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1-only"],
+        "Our server is released under the GNU Affero General Public License v3.0.": ["AGPL-3.0-only"],
+        "The tool is distributed under GPLv3+ and the manual under other terms.": ["GPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "The data is published under CC0 1.0.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Use it as the BSD people do; available under the 3-Clause BSD License.": ["BSD-3-Clause"],
+    }
+    found = _by_id(scan_licences(spark.createDataFrame(list(enumerate(stated)), "doc_id long, text string")), "licences")
+    assert found == {k: (names,) for k, names in enumerate(stated.values())}
+
+
     assert found == {"a": start, "b": start, "c": start + "\nSecond.\nThird.", "d": start + "\nSecond."}
 
 
