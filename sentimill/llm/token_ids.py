@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sentimill.llm.tokens import byte_classes, hash_runs, lower_ascii, text_bytes
 
@@ -38,7 +39,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.markers = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -85,7 +86,23 @@ class PieceEncoder:
         self._place(hashes, rows)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and where each text's ids start."""
+        """All ids end to end, and where each text's ids start.
+
+        The tokenizer looks for its added tokens, such as an end-of-text marker,
+        before it splits a text, so texts that hold one are encoded whole.
+        """
+        marked = np.zeros(len(column), bool)
+        for marker in self.markers:
+            marked |= pc.fill_null(pc.match_substring(column, marker, ignore_case=True), False).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_pieces(column)
+        ids, starts = self._encode_pieces(pc.if_else(pa.array(marked), pa.scalar(None, column.type), column))
+        parts = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
+        for row in np.flatnonzero(marked).tolist():
+            parts[row] = np.array(self.tokenizer.encode(column[row].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(part) for part in parts])])
+
+    def _encode_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         data = lower_ascii(data)
         kinds = _CLASSES[data]

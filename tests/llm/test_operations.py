@@ -153,6 +153,16 @@ def test_packing(documents, rows, nothing):
 
 def test_local_search_empties_a_bin_that_best_fit_leaves():
     lengths = np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6, 10, 10])
+def test_texts_with_markers_are_packed_as_the_tokenizer_encodes_them(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["ab <|endoftext|> cd", "plain text", None, "<|startoftext|>One<|endoftext|>", "<|ENDOFTEXT|> 12", "<|endoftext|"]
+    found = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path).collect()
+    expected = {k: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [1], "<u4") for k, t in enumerate(texts)}
+    assert {p["doc_id"]: (p["length"], p["ids_crc32"]) for p in found} == {k: (len(ids), zlib.crc32(ids.tobytes())) for k, ids in expected.items()}
+
+
     bins = empty_bins([[0, 1, 2], [3, 4, 5, 6, 7, 8, 9], [10, 11]], lengths, 100)
     assert sorted(i for b in bins for i in b) == list(range(12)) and all(lengths[b].sum() <= 100 for b in bins)
     assert sum(lengths[b].sum() ** 2 for b in bins) >= 92 ** 2 + 88 ** 2 + 20 ** 2
