@@ -4,6 +4,9 @@ A window is a run of words or bytes of fixed size. Every window is anchored at
 the short gram inside it with the least hash (the first of equals), so equal
 windows are anchored alike wherever they stand. Consecutive windows mostly
 share their anchor; such a run of windows is kept together with its content.
+A gram may be very common, so runs can be told apart further by the text beside
+it: each window has half of its remaining elements, in a row, behind the gram or
+else ahead of it, and equal windows have them on the same side.
 
 Only grams that occur at least twice can anchor a repeated window. They are
 found first, from hashes alone; the content of their runs is then gathered by
@@ -35,19 +38,22 @@ SPANS = "doc_id long, begin long, end long"
 class Runs:
     """Runs of windows with a common anchor: one entry per run in each array."""
 
-    gram: np.ndarray     # hash of the anchoring gram
+    gram: np.ndarray     # hash of the anchoring gram, and of the text beside it where that is given
     text: np.ndarray     # index of the text
     begin: np.ndarray    # where the first window starts, counted over the whole column
     end: np.ndarray      # where the last window ends
     anchor: np.ndarray   # where the gram starts
 
 
-def anchored_runs(grams: np.ndarray, first: np.ndarray, size: int, gram_size: int) -> Runs:
+def anchored_runs(grams: np.ndarray, first: np.ndarray, size: int, gram_size: int, beside: np.ndarray | None = None) -> Runs:
     """Anchor every window of ``size`` elements that lies within one text.
 
     ``grams`` holds the hash of the gram at each element, ``first`` where each
-    text starts, and where the last one ends.
+    text starts, and where the last one ends. ``beside`` holds the hash of the
+    ``(size - gram_size) // 2`` elements from each element on; with it, only
+    windows that also agree in so many elements next to the gram share a hash.
     """
+    half = (size - gram_size) // 2
     width = size - gram_size + 1
     count = max(0, len(grams) - width + 1)
     anchor = np.zeros(count, np.int64)
@@ -57,6 +63,13 @@ def anchored_runs(grams: np.ndarray, first: np.ndarray, size: int, gram_size: in
         anchor[start:start + _SEGMENT] = start + (sliding(keyed, width, np.minimum) & _PLACE).astype(np.int64)
     lengths = np.diff(first)
     begins = np.concatenate([first[:-1][lengths >= size], np.flatnonzero(np.diff(anchor)) + 1])
+    if beside is not None:
+        # From here on, the windows of an anchor have enough elements behind the gram.
+        own = np.unique(anchor)
+        turns = own + gram_size + half - size
+        inside = (turns > 0) & (turns < count)
+        turns, own = turns[inside], own[inside]
+        begins = np.concatenate([begins, turns[anchor[turns] == own]])
     begins = np.unique(begins)
     text = np.searchsorted(first, begins, "right") - 1
     last = first[text + 1] - size
@@ -64,7 +77,11 @@ def anchored_runs(grams: np.ndarray, first: np.ndarray, size: int, gram_size: in
     begins, text, last = begins[inside], text[inside], last[inside]
     ends = np.minimum(np.append(begins[1:], count) - 1, last)
     at = anchor[begins]
-    return Runs(grams[at], text, begins, ends + size, at)
+    if beside is None:
+        return Runs(grams[at], text, begins, ends + size, at)
+    behind = begins + size >= at + gram_size + half
+    side = beside[np.where(behind, at + gram_size, at - half)]
+    return Runs(mix(grams[at] + mix(side + behind.astype(np.uint64))), text, begins, ends + size, at)
 
 
 def _occurring_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Removing word passages that an earlier document holds, by suffix automata.
 
-The reference text is sharded by the gram that anchors it. A shard's suffix
+The reference text is sharded by the gram that anchors it and the words beside it. A shard's suffix
 automaton accepts every run of words in the documents read so far; documents
 are streamed against it in the order of their ids, which yields at each word
 the length of the longest match that ends there. Only text the automaton does
@@ -111,7 +111,9 @@ def _cutter(size: int) -> Callable[[pa.Array], tuple[Runs, np.ndarray, Callable[
         words = Words(column)
         grams, _ = windows(words.hashes, words.first, min(GRAM, size))
         ids = memoryview((words.hashes >> np.uint64(32)).astype(np.uint32).tobytes())
-        return anchored_runs(grams, words.first, size, min(GRAM, size)), words.first, lambda a, b: bytes(ids[4 * a:4 * b])
+        half = (size - min(GRAM, size)) // 2
+        beside = windows(words.hashes, words.first, half)[0] if half else None
+        return anchored_runs(grams, words.first, size, min(GRAM, size), beside), words.first, lambda a, b: bytes(ids[4 * a:4 * b])
 
     return cut
 

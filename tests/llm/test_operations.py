@@ -8,7 +8,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from sentimill.llm import passage_dedup
 from sentimill.llm.decontamination import find_contamination
 from sentimill.llm.licenses import RULES, SENTENCES, scan_licences
 from sentimill.llm.near_duplicates import near_duplicates
@@ -181,6 +183,14 @@ def test_known_passages(documents, rows, nothing):
     assert remove_known_passages(nothing).collect() == []
 
 
+def test_a_common_phrase_amid_different_words_does_not_gather_in_one_group():
+    draw = random.Random(2)
+    texts = [" ".join([*(str(draw.random()) for _ in range(15)), "this phrase stands in every one of them", *(str(draw.random()) for _ in range(15))])
+             for _ in range(500)]
+    runs, _, _ = passage_dedup._cutter(13)(pa.array(texts))
+    assert max(Counter(runs.gram.tolist()).values()) <= 5
+
+
 def test_repeated_bytes(documents, rows, nothing):
     texts = {doc: (text or "").encode() for doc, text in rows}
     often, expected = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199)), {}
