@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sentimill.llm.anchors import Runs, anchored_runs, merge, repeated_spans
-from sentimill.llm.groups import whole_groups
 from sentimill.llm.storage import texts
 from sentimill.llm.tokens import byte_grams, mix, repeated, slices, text_bytes
 
@@ -29,11 +29,49 @@ def _cutter(size: int) -> Callable[[pa.Array], tuple[Runs, np.ndarray, Callable[
     def cut(column: pa.Array) -> tuple[Runs, np.ndarray, Callable[[int, int], bytes]]:
         data, first = text_bytes(column)
         raw, gram = data.tobytes(), min(TRIGGER, size)
-        return anchored_runs(byte_grams(data, gram), first, size, gram), first, lambda a, b: raw[a:b]
+        half = (size - gram) // 2
+        beside = byte_grams(data, half) if half else None
+        return anchored_runs(byte_grams(data, gram), first, size, gram, beside), first, lambda a, b: raw[a:b]
 
     return cut
 
 
+@dataclass
+class Occurrences:
+    """Distinct contents, each held once, and the places where they occur."""
+
+    rows: dict[tuple[int, bytes], int] = field(default_factory=dict)  # lead and content, by order of appearance
+    row: list[np.ndarray] = field(default_factory=list)
+    doc: list[np.ndarray] = field(default_factory=list)
+    begin: list[np.ndarray] = field(default_factory=list)
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        if batch.num_rows:
+            keys = zip(batch.column("lead").to_pylist(), batch.column("content").to_pylist())
+            self.row.append(np.fromiter((self.rows.setdefault(key, len(self.rows)) for key in keys), np.int32, batch.num_rows))
+            self.doc.append(batch.column("doc_id").to_numpy().copy())
+            self.begin.append(batch.column("begin").to_numpy().copy())
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[Occurrences]:
+    """Gather rows sorted by gram into whole groups, as many at once as fit."""
+    held, gram = Occurrences(), None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        grams = batch.column("gram").to_numpy()
+        last = int(np.searchsorted(grams, grams[-1]))  # where the batch's last group starts
+        if sum(map(len, held.row)) + last >= most_rows and (last or grams[0] != gram):
+            held.add(batch.slice(0, last))
+            if held.rows:
+                yield held
+            held, batch = Occurrences(), batch.slice(last)
+        held.add(batch)
+        gram = grams[-1]
+    if held.rows:
+        yield held
+
+
 def _repeated_windows(contents: list[bytes], lead: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """All (row, start) whose ``size`` bytes another row or place holds too."""
     lengths = np.fromiter(map(len, contents), np.int64, len(contents))
@@ -61,16 +99,30 @@ def _repeated_windows(contents: list[bytes], lead: np.ndarray, size: int) -> tup
 
 def _matcher(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["gram"], 20_000):
-            rows, places = _repeated_windows(table.column("content").to_pylist(), table.column("lead").to_numpy(), size)
+        for group in _whole_groups(batches, 20_000):
+            contents = [content for _, content in group.rows]
+            row, doc, begin = (np.concatenate(parts) for parts in (group.row, group.doc, group.begin))
+            rows, places = _repeated_windows(contents, np.array([lead for lead, _ in group.rows]), size)
             order = np.lexsort((places, rows))
             rows, places = rows[order], places[order]
             new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(places, prepend=-2) != 1))
-            last = np.append(new[1:], len(rows)) - 1
-            begin = table.column("begin").to_numpy()[rows]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(table.column("doc_id").to_numpy()[rows[new]]), pa.array(begin[new] + places[new]),
-                pa.array(begin[new] + places[last] + size)], names=["doc_id", "begin", "end"])
+            last = np.append(new, len(rows))[1:] - 1
+            # Content that occurs more than once repeats as a whole.
+            often = np.bincount(row, minlength=len(contents)) > 1
+            single = ~often[rows[new]]
+            whole = np.flatnonzero(often)
+            lengths = np.fromiter(map(len, contents), np.int64, len(contents))
+            owner = np.concatenate([rows[new][single], whole])
+            start = np.concatenate([places[new][single], np.zeros(len(whole), np.int64)])
+            end = np.concatenate([places[last][single] + size, lengths[whole]])
+            by_owner = np.argsort(owner, kind="stable")
+            owner, start, end = owner[by_owner], start[by_owner], end[by_owner]
+            # Every place gets the spans of its content.
+            first, count = np.searchsorted(owner, row), np.bincount(owner, minlength=len(contents))[row]
+            at = np.repeat(np.arange(len(row)), count)
+            span = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(at))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(begin[at] + start[span]), pa.array(begin[at] + end[span])],
+                                             names=["doc_id", "begin", "end"])
 
     return match
 
@@ -84,8 +136,8 @@ def remove_repeats(documents: DataFrame, size: int = 200) -> DataFrame:
     and their kept_sha256.
 
     Null texts are empty. A repeated row of a document is an occurrence of its
-    own. The text of one phrase start is held by one task, about 300 bytes for
-    each place where it occurs.
+    own. One task holds all places of a phrase start that agree in the text beside
+    it: equal contents once, and about 100 bytes for each place.
     """
     spans = repeated_spans(documents, _cutter(size), _matcher(size))
 

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from sentimill.llm import passage_dedup
+from sentimill.llm import passage_dedup, repeat_removal
 from sentimill.llm.decontamination import find_contamination
 from sentimill.llm.licenses import RULES, SENTENCES, scan_licences
 from sentimill.llm.near_duplicates import near_duplicates
@@ -153,8 +153,6 @@ def test_packing(documents, rows, nothing):
     assert pack_documents(nothing, path).collect() == []
 
 
-def test_local_search_empties_a_bin_that_best_fit_leaves():
-    lengths = np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6, 10, 10])
 def test_texts_with_markers_are_packed_as_the_tokenizer_encodes_them(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -165,6 +163,8 @@ def test_texts_with_markers_are_packed_as_the_tokenizer_encodes_them(spark):
     assert {p["doc_id"]: (p["length"], p["ids_crc32"]) for p in found} == {k: (len(ids), zlib.crc32(ids.tobytes())) for k, ids in expected.items()}
 
 
+def test_local_search_empties_a_bin_that_best_fit_leaves():
+    lengths = np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6, 10, 10])
     bins = empty_bins([[0, 1, 2], [3, 4, 5, 6, 7, 8, 9], [10, 11]], lengths, 100)
     assert sorted(i for b in bins for i in b) == list(range(12)) and all(lengths[b].sum() <= 100 for b in bins)
     assert sum(lengths[b].sum() ** 2 for b in bins) >= 92 ** 2 + 88 ** 2 + 20 ** 2
@@ -205,6 +205,21 @@ def test_repeated_bytes(documents, rows, nothing):
     assert remove_repeats(nothing).collect() == []
 
 
+def test_copies_of_a_passage_are_held_once_and_contexts_apart():
+    draw = random.Random(4)
+    phrase, copy = "a phrase of more than thirty-two bytes in every text", draw.randbytes(150).hex()
+    texts = [draw.randbytes(100).hex() + phrase + draw.randbytes(100).hex() for _ in range(300)]
+    runs, _, _ = repeat_removal._cutter(200)(pa.array(texts))
+    assert max(Counter(runs.gram.tolist()).values()) <= 5
+    n = 50_000
+    batches = [pa.RecordBatch.from_pydict({"gram": [1] * n, "doc_id": range(n * k, n * k + n), "begin": [0] * n, "lead": pa.array([9] * n, pa.int32()),
+                                           "content": [copy.encode()] * n}) for k in range(2)]
+    groups = list(repeat_removal._whole_groups(iter(batches), 20_000))
+    assert [(len(g.rows), sum(map(len, g.doc))) for g in groups] == [(1, 2 * n)]
+    found = pa.Table.from_batches(repeat_removal._matcher(200)(iter(batches)))
+    assert found.num_rows == 2 * n and set(zip(found["begin"].to_pylist(), found["end"].to_pylist())) == {(0, 300)}
+
+
 def test_licences(spark, nothing):
     wording = {}
     for name, text in SENTENCES:
@@ -215,26 +230,6 @@ def test_licences(spark, nothing):
     assert scan_licences(nothing).collect() == []
 
 
-def test_page_text(spark):
-    page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><p>Menu</p></nav><div class='post {0}'><h1>Head&amp;line</h1>"
-            "<p>First  <b>bold</b>\n words of the article.<p>Second &lt;part&gt;.</div><div class='comments'><p>{1}</p></div><footer>End</footer>")
-    pages = [(k, "https://a.example.com/x", page.format(f"n{k}", "Nice. " * (200 if k == 3 else 1))) for k in range(5)]
-    rows = extract_main_text(spark.createDataFrame([*pages, (7, None, None), (8, "odd", "")], "page_id long, url string, html string")).collect()
-    text = "Head&line\nFirst bold words of the article.\nSecond <part>."
-    assert {r["page_id"]: (r["text"], r["n_chars"]) for r in rows} == {k: (text, len(text)) for k in range(5)} | {7: ("", 0), 8: ("", 0)}
-
-
-def test_page_text_keeps_headlines_and_sections_outside_the_largest_part(spark):
-    long = "Long body text of the article goes on and on. " * 9
-    bodies = {
-        "a": "<article><h1>Head</h1><div class='entry-content'><p>{0}</p></div></article><div class='teaser'>Other story</div>",
-        "b": "<main><h1>Head</h1><div><div class='text'><p>{0}</p></div></div></main>",
-        "c": "<h1>Head</h1><section><p>{0}</p></section><section><p>Second.</p></section><section><p>Third.</p></section>",
-        "d": "<article class='part'><h1>Head</h1><p>{0}</p></article><article class='part'><h1>Second.</h1></article>",
-    }
-    pages = [(name, f"http://{name}.example.com/", f"<body><nav>Menu</nav>{body.format(long)}<footer>End</footer></body>") for name, body in bodies.items()]
-    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
-    start = "Head\n" + long.strip()
 def test_licences_in_running_text_and_comments(spark):
     stated = {
         "This project is licensed under the MIT License.": ["MIT"],
@@ -258,6 +253,26 @@ def test_licences_in_running_text_and_comments(spark):
     assert found == {k: (names,) for k, names in enumerate(stated.values())}
 
 
+def test_page_text(spark):
+    page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><p>Menu</p></nav><div class='post {0}'><h1>Head&amp;line</h1>"
+            "<p>First  <b>bold</b>\n words of the article.<p>Second &lt;part&gt;.</div><div class='comments'><p>{1}</p></div><footer>End</footer>")
+    pages = [(k, "https://a.example.com/x", page.format(f"n{k}", "Nice. " * (200 if k == 3 else 1))) for k in range(5)]
+    rows = extract_main_text(spark.createDataFrame([*pages, (7, None, None), (8, "odd", "")], "page_id long, url string, html string")).collect()
+    text = "Head&line\nFirst bold words of the article.\nSecond <part>."
+    assert {r["page_id"]: (r["text"], r["n_chars"]) for r in rows} == {k: (text, len(text)) for k in range(5)} | {7: ("", 0), 8: ("", 0)}
+
+
+def test_page_text_keeps_headlines_and_sections_outside_the_largest_part(spark):
+    long = "Long body text of the article goes on and on. " * 9
+    bodies = {
+        "a": "<article><h1>Head</h1><div class='entry-content'><p>{0}</p></div></article><div class='teaser'>Other story</div>",
+        "b": "<main><h1>Head</h1><div><div class='text'><p>{0}</p></div></div></main>",
+        "c": "<h1>Head</h1><section><p>{0}</p></section><section><p>Second.</p></section><section><p>Third.</p></section>",
+        "d": "<article class='part'><h1>Head</h1><p>{0}</p></article><article class='part'><h1>Second.</h1></article>",
+    }
+    pages = [(name, f"http://{name}.example.com/", f"<body><nav>Menu</nav>{body.format(long)}<footer>End</footer></body>") for name, body in bodies.items()]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()}
+    start = "Head\n" + long.strip()
     assert found == {"a": start, "b": start, "c": start + "\nSecond.\nThird.", "d": start + "\nSecond."}
 
 
