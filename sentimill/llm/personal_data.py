@@ -1,11 +1,12 @@
 """Finding personal data: fixed patterns, and identifiers learnt from context.
 
 Addresses, card numbers and phone numbers have forms that patterns can name.
-They are the seeds for the rest: the words that stand before them and the
-shape they have form lexical patterns, and every identifier-like string in the
-corpus is an instance of one. A pattern is trusted by the share of its
-instances that are trusted, and an instance by its best pattern; a few rounds
-over this graph let trust reach identifiers that no fixed pattern names.
+They are the seeds for the rest: the words around them form lexical patterns,
+and every identifier-like string in the corpus is an instance of some. A pattern
+is trusted by the share of its instances that are trusted, and an instance by
+its best pattern, whatever its shape; a few rounds over this graph let trust
+reach identifiers that no fixed pattern names. Shapes are scored apart: strings
+of a shape that mostly stands elsewhere, such as order numbers, are left out.
 """
 
 from __future__ import annotations
@@ -27,24 +28,26 @@ PATTERNS = {
 # Letters, digits and joining marks around at least five digits.
 IDENTIFIER = r"(?:\G|(?<![A-Za-z0-9_-]))(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}"
 
-SPAN = "struct<kind:string,begin:int,end:int,value:string,before:string>"
+SPAN = "struct<kind:string,begin:int,end:int,value:string,before:string,after:string>"
 LEAST_SUPPORT = 5
 LEAST_TRUST = 0.6
+# Of the strings of one shape, the share that trusted patterns must find.
+LEAST_SHAPE = 0.1
 ROUNDS = 3
 
 
 def _matches(kind: str, pattern: str) -> Column:
-    """All matches of a pattern in ``text``, with their places in code points and what stands before."""
+    """All matches of a pattern in ``text``, with their places in code points and what stands around them."""
     found, gaps = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)
 
     def step(state: Column, item: Column) -> Column:
         begin = state["at"] + F.length(item["gap"])
         end = begin + F.length(item["value"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("begin"), end.alias("end"), item["value"].alias("value"),
-                        F.right(item["gap"], F.lit(40)).alias("before"))
+                        F.right(item["gap"], F.lit(40)).alias("before"), F.left(item["next"], F.lit(40)).alias("after"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
+    pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"), F.slice(gaps, 2, F.size(found)).alias("next"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     return F.when(F.col("text").rlike(pattern), F.aggregate(pairs, start, step)["spans"]).otherwise(start["spans"])
 
@@ -80,27 +83,37 @@ def fixed_spans(documents: DataFrame) -> DataFrame:
 def _instances(spans: DataFrame) -> DataFrame:
     """Distinct pairs of a lexical pattern and a string found by it; seeds have trust 1.
 
-    The pattern is the word before, with digits as 0, and the string's shape:
-    letters as a, digits as 0, and runs of either as one.
+    The patterns of a string are the word before it, the two words before it,
+    and the words on both sides, in lower case with digits as 0.
     """
-    one = spans.select(F.explode(F.concat("base", "others")).alias("span")).select("span.*")
-    word = F.lower(F.regexp_extract("before", r"(\S*)\s*$", 1))
-    shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "a"), "[0-9]+", "0")
-    return one.select(F.concat_ws(" ", F.regexp_replace(word, "[0-9]+", "0"), shape).alias("pattern"), "value",
-                      (F.col("kind") != "id").cast("double").alias("seed")).groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+    def words(text: str, pattern: str) -> Column:
+        return F.regexp_replace(F.lower(F.regexp_extract(text, pattern, 1)), "[0-9]+", "0")
+
+    one = spans.select(F.explode(F.concat("base", "others")).alias("span")).select("span.*").select(
+        "value", (F.col("kind") != "id").cast("double").alias("seed"), words("before", r"(\S+)\s*$").alias("last"),
+        words("before", r"(\S+\s+\S+)\s*$").alias("two"), words("after", r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)").alias("next"))
+    patterns = F.array(F.when(F.col("last") != "", F.col("last")), F.when(F.col("two") != "", F.regexp_replace("two", r"\s+", " ")),
+                       F.when((F.col("last") != "") & (F.col("next") != ""), F.concat_ws(" _ ", "last", "next")))
+    return one.select(F.explode(F.array_compact(patterns)).alias("pattern"), "value", "seed").groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
 
 
-def trusted_patterns(spans: DataFrame, rounds: int = ROUNDS, support: int = LEAST_SUPPORT, trust: float = LEAST_TRUST) -> DataFrame:
+def trusted_patterns(spans: DataFrame, rounds: int = ROUNDS, support: int = LEAST_SUPPORT, trust: float = LEAST_TRUST,
+                     least_shape: float = LEAST_SHAPE) -> DataFrame:
     """Score patterns and instances in turn; return the strings that trusted patterns find."""
     graph = settle(_instances(spans), "pattern-instances")
+    shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]+", "a"), "[0-9]+", "0")
+    others = settle(graph.filter("seed = 0").select("value", shape.alias("shape")).distinct(), "pattern-values")
     scored = graph.withColumn("trust", F.col("seed"))
     for _ in range(rounds):
         patterns = scored.groupBy("pattern").agg(F.avg("trust").alias("share"), F.count("*").alias("found"))
         good = patterns.filter((F.col("found") >= support) & (F.col("share") >= trust))
-        instances = graph.join(good, "pattern").groupBy("value").agg(F.max("share").alias("share"))
-        scored = settle(graph.join(instances, "value", "left").withColumn(
+        reached = graph.filter("seed = 0").join(good, "pattern").groupBy("value").agg(F.max("share").alias("share"))
+        judged = settle(others.join(reached, "value", "left"), "pattern-reach")
+        shapes = judged.groupBy("shape").agg((F.count("share") / F.count("*")).alias("precision")).filter(F.col("precision") >= least_shape)
+        found = settle(judged.filter("share IS NOT NULL").join(shapes, "shape").select("value", "share"), "pattern-found")
+        scored = settle(graph.join(found, "value", "left").withColumn(
             "trust", F.greatest("seed", F.coalesce("share", F.lit(0.0)))).drop("share"), "pattern-trust")
-    return scored.filter((F.col("seed") == 0) & (F.col("trust") >= trust)).select("value").distinct()
+    return found.select("value")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -113,9 +126,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     spans = settle(fixed_spans(documents), "personal-data")
     learnt = (spans.select("doc_id", F.explode("others").alias("span")).withColumn("value", F.col("span.value"))
               .join(trusted_patterns(spans), "value").groupBy("doc_id").agg(F.sort_array(F.collect_set(
-                  F.struct("span.begin", "span.end", "span.value", "span.before"))).alias("more")))
+                  F.struct("span.begin", "span.end", "span.value", "span.before", "span.after"))).alias("more")))
     more = F.transform(F.coalesce("more", F.array()), lambda s: F.struct(
-        F.lit("id").alias("kind"), s["begin"].alias("begin"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before")))
+        F.lit("id").alias("kind"), s["begin"].alias("begin"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before"), s["after"].alias("after")))
     return spans.join(learnt, "doc_id", "left").select("doc_id", F.concat("base", more).alias("spans"))
 
 

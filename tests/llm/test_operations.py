@@ -276,6 +276,15 @@ def test_page_text_keeps_headlines_and_sections_outside_the_largest_part(spark):
     assert found == {"a": start, "b": start, "c": start + "\nSecond.\nThird.", "d": start + "\nSecond."}
 
 
+def test_contexts_of_personal_data_find_identifiers_of_other_shapes(spark):
+    # Made-up addresses and numbers.
+    texts = [f"you can reach them at user{k}@mail.example.com any time" for k in range(8)]
+    texts += ["you can reach them at EMP-20431 any time", "you can reach them at AB1234567 any time", "you can reach them at 77-12345 any time"]
+    texts += [f"the shop sent order 77-{10000 + k} to us" for k in range(40)]
+    found = _by_id(find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "spans")
+    assert {k: s["value"] for k, (spans,) in found.items() for s in spans if s["kind"] == "id"} == {8: "EMP-20431", 9: "AB1234567"}
+
+
 def test_personal_data(documents, rows, nothing, spark):
     found = _by_id(find_personal_data(documents), "spans")
     text = dict(rows)[rows[-1][0]]
