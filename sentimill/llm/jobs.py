@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.llm.conversation_trie import conversation_trie
 from sentimill.llm.decontamination import find_contamination
+from sentimill.llm.filter_audit import audit_filters
 from sentimill.llm.licenses import scan_licences
 from sentimill.llm.near_duplicates import near_duplicates
 from sentimill.llm.packing import pack_documents
@@ -17,6 +19,7 @@ from sentimill.llm.personal_data import PATTERNS, find_personal_data
 from sentimill.llm.quality import quality_rules
 from sentimill.llm.repeat_removal import remove_repeats
 from sentimill.llm.sharding import shard_documents
+from sentimill.llm.window_packing import pack_evenly
 from sentimill.sources.tables import read_table
 
 
@@ -83,3 +86,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "id")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, for every order they can run in."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def even_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents packed into windows of 1024 tokens, with a checksum of each piece's ids."""
+    packed = pack_evenly(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 1024)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def shared_conversation_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of beginnings of conversations that continue the first one of their hundred.
+
+    A conversation takes over up to five turns, as many as a hash of its id says.
+    """
+    return conversation_trie(read_table(spark, data_dir, "conversations"), base=lambda c: c - c % 100,
+                             head=lambda c: F.crc32(c.cast("string")) % 6, longest_head=5)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sentimill.llm.tokens import byte_classes, hash_runs, lower_ascii, text_bytes
+from sentimill.llm.tokens import WHITE_SPACE, byte_classes, hash_runs, lower_ascii, text_bytes
 
 # Character classes: white space, letter, digit, other ASCII character, apostrophe, not ASCII.
 _SPACE, _LETTER, _DIGIT, _MARK, _APOSTROPHE, _OTHER = range(6)
@@ -69,8 +69,11 @@ class PieceEncoder:
             on = self.keys[slots] != hashes
             hashes, rows, slots = hashes[on], rows[on], (slots[on] + np.uint64(1)) & mask
 
+    def _tokenise(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encoded = self._tokenise(pieces)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
@@ -102,7 +105,8 @@ class PieceEncoder:
             parts[row] = np.array(self.tokenizer.encode(column[row].as_py(), add_special_tokens=False).ids, np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(part) for part in parts])])
 
-    def _encode_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _cut(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all texts, where each text starts, where pieces begin, and which bytes carry no ids."""
         data, offsets = text_bytes(column)
         data = lower_ascii(data)
         kinds = _CLASSES[data]
@@ -110,10 +114,14 @@ class PieceEncoder:
         begins[1:] &= _SPLITS[kinds[:-1], kinds[1:]] | (kinds[:-1] == _SPACE)
         edges = offsets[:-1][offsets[:-1] < len(data)]
         begins[edges] = kinds[edges] != _SPACE
+        return data, offsets, begins, kinds == _SPACE
+
+    def _encode_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets, begins, silent = self._cut(column)
         starts = np.flatnonzero(begins)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
-        hashes = hash_runs(data, starts, kinds == _SPACE)
+        hashes = hash_runs(data, starts, silent)
         if self.known > MAX_REMEMBERED:
             self._forget()
         rows = self._find(hashes)
@@ -132,7 +140,53 @@ class PieceEncoder:
         return ids, np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
 
 
+class BytePieceEncoder(PieceEncoder):
+    """Encodes texts with a byte-level tokenizer, remembering words seen before.
+
+    The tokenizer must never join a character to white space behind it, as
+    ``byte_bpe_50k.json`` does: a piece is a run of white space and the word
+    that follows it. Its ids must number the merges in the order in which they
+    apply; single pieces then go through tiktoken, which gives the same ids
+    several times faster.
+    """
+
+    # The usual split pattern of byte-level tokenizers with 50,257 ids.
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        import tiktoken
+
+        # Bytes that are not printable Latin-1 characters stand in the vocabulary as characters from U+0100 on.
+        printable = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+        shown = {chr(b): b for b in printable}
+        shown |= {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(printable)))}
+        ranks = {bytes(shown[c] for c in token): rank
+                 for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items() if token not in self.markers}
+        self.pieces = tiktoken.Encoding("pieces", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _tokenise(self, pieces: list[str]) -> list[list[int]]:
+        return list(map(self.pieces.encode_ordinary, pieces))
+
+    def _cut(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        data, offsets = text_bytes(column)
+        space = WHITE_SPACE[data]
+        begins = space.copy()
+        # Three-byte characters and those that start with C2 may be white space themselves.
+        solid = (data[:-1] < 0x80) & ~space[:-1]
+        solid[1:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
+        begins[1:] &= solid
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return data, offsets, begins, np.zeros(len(data), bool)
+
+
 @functools.cache
 def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file."""
+    """The worker's encoder for a lower-casing word tokenizer."""
     return PieceEncoder(path)
+
+
+@functools.cache
+def byte_encoder(path: str) -> BytePieceEncoder:
+    """The worker's encoder for a byte-level tokenizer."""
+    return BytePieceEncoder(path)
