@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,10 +103,43 @@ def _occurring_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield held
 
 
+class KnownContents:
+    """Contents that a task has sent on already, so that further copies of them need not follow.
+
+    Remembers hashes only, and starts afresh when it holds too many; a copy is
+    then sent once more, which changes no result.
+    """
+
+    MOST = 1_000_000
+
+    def __init__(self, across: bool):
+        self.across = across
+        self.sent: dict[int, int] = {}
+
+    def holds(self, gram: int, doc: int, lead: int, content: bytes) -> bool:
+        """Whether all windows of the content are sure to repeat, given what was sent."""
+        key = hash((gram, lead, content))
+        before = self.sent.get(key)
+        if self.across:
+            if before is not None and before < doc:
+                return True
+            self.sent[key] = doc
+        else:
+            if before == 2:
+                return True
+            self.sent[key] = 1 if before is None else 2
+        if len(self.sent) > self.MOST:
+            self.sent.clear()
+        return False
+
+
 def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], tuple[Runs, np.ndarray, Callable[[int, int], bytes]]],
-                   resolve: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+                   resolve: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], across: bool) -> DataFrame:
     """The spans of each document that ``resolve`` finds to repeat.
 
+    With ``across``, a window repeats if a document with a smaller id holds it,
+    else if it occurs at any other place.
+
     ``cut`` turns a column of texts into runs, the start of each text, and a
     function that returns the content between two places. ``resolve`` gets rows
     of RUNS sorted by gram, doc_id and begin, and returns rows of SPANS. Returns
@@ -114,10 +148,15 @@ def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], tuple[Runs, n
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             runs, _, _ = cut(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(runs.gram.view(np.int64)), batch.column("doc_id").take(pa.array(runs.text))],
+            gram, text = runs.gram, runs.text
+            if across:  # once for each document
+                _, at = np.unique(_owned(gram, text), return_index=True)
+                gram, text = gram[at], text[at]
+            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), batch.column("doc_id").take(pa.array(text))],
                                              names=["gram", "doc_id"])
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownContents(across)
         for batch in slices(batches):
             runs, first, content = cut(batch.column("text"))
             lists = batch.column("grams")
@@ -127,19 +166,43 @@ def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], tuple[Runs, n
             at = np.minimum(np.searchsorted(shared, own), len(shared) - 1)
             keep = np.flatnonzero(shared[at] == own)
             text, begin = runs.text[keep], runs.begin[keep]
+            docs = batch.column("doc_id").take(pa.array(text))
+            rows = []
+            for gram, doc, lead, start, end in zip(runs.gram[keep].view(np.int64).tolist(), docs.to_pylist(),
+                                                   (runs.anchor[keep] - begin).tolist(), begin.tolist(), runs.end[keep].tolist()):
+                own = content(start, end)
+                # A known content travels as its length alone, and not to the task of its gram.
+                rows.append((doc, end - start, None) if known.holds(gram, doc, lead, own) else (gram, lead, own))
+            grams, leads, parts = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([
-                pa.array(runs.gram[keep].view(np.int64)), batch.column("doc_id").take(pa.array(text)),
-                pa.array(begin - first[text]), pa.array((runs.anchor[keep] - begin).astype(np.int32)),
-                pa.array([content(a, b) for a, b in zip(begin.tolist(), runs.end[keep].tolist())], pa.binary()),
+                pa.array(grams, pa.int64()), docs, pa.array(begin - first[text]), pa.array(leads, pa.int32()), pa.array(parts, pa.binary()),
             ], names=["gram", "doc_id", "begin", "lead", "content"])
 
+    def resolve_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans: list[pa.RecordBatch] = []
+
+        def rest() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sent = batch.column("content").is_valid()
+                whole = batch.filter(pc.invert(sent))
+                begin = whole.column("begin")
+                spans.append(pa.RecordBatch.from_arrays([whole.column("doc_id"), begin, pc.add(begin, whole.column("lead").cast(pa.int64()))],
+                                                        names=["doc_id", "begin", "end"]))
+                yield batch.filter(sent)
+
+        for found in resolve(rest()):
+            yield found
+            while spans:
+                yield spans.pop()
+        yield from spans
+
     source = texts(documents)
     repeated = (source.mapInArrow(grams, "gram long, doc_id long").repartition("gram").sortWithinPartitions("gram")
                 .mapInArrow(_occurring_twice, "gram long, doc_id long")
                 .groupBy("doc_id").agg(F.collect_set("gram").alias("grams")))
     return (source.join(repeated, "doc_id").select("doc_id", "text", "grams").mapInArrow(contents, RUNS)
             .repartition("gram").sortWithinPartitions("gram", "doc_id", "begin")
-            .mapInArrow(resolve, SPANS)
+            .mapInArrow(resolve_rest, SPANS)
             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans")))
 
 

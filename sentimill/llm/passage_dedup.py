@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sentimill.llm.anchors import Runs, anchored_runs, merge, repeated_spans
 from sentimill.llm.storage import texts
@@ -133,6 +134,13 @@ def _matcher(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return match
 
 
+def _later_copies(source: DataFrame) -> DataFrame:
+    """The ids whose whole text a smaller id has too; nothing of these texts needs comparing."""
+    digests = source.filter("text IS NOT NULL").select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return digests.join(firsts, "digest").groupBy("doc_id").agg(F.min(F.col("first") < F.col("doc_id")).alias("copy")).filter("copy").select("doc_id")
+
+
 def remove_known_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     """Remove every word in ``size`` consecutive words that a document with a smaller id holds too.
 
@@ -144,14 +152,18 @@ def remove_known_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     them. Repeated rows of a document do not count as earlier ones, and all
     lose the same words.
     """
-    spans = repeated_spans(documents, _cutter(size), _matcher(size))
+    source = texts(documents)
+    copies = _later_copies(source)
+    spans = repeated_spans(source.join(copies, "doc_id", "left_anti"), _cutter(size), _matcher(size), across=True)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for doc, text, known in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
+            for doc, text, known, copy in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans", "copy"))):
                 words, removed = (text or "").encode().split(), 0
                 count = len(words)
+                if copy and count >= size:
+                    known = [{"begin": 0, "end": count}]
                 for begin, end in reversed(merge(known or [])):
                     removed += min(end, count) - min(begin, count)
                     del words[begin:end]
@@ -161,5 +173,6 @@ def remove_known_passages(documents: DataFrame, size: int = 13) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              names=["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    return texts(documents).join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    marked = source.join(spans, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
+    return marked.select("doc_id", "text", "spans", "copy").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")

@@ -139,7 +139,7 @@ def remove_repeats(documents: DataFrame, size: int = 200) -> DataFrame:
     own. One task holds all places of a phrase start that agree in the text beside
     it: equal contents once, and about 100 bytes for each place.
     """
-    spans = repeated_spans(documents, _cutter(size), _matcher(size))
+    spans = repeated_spans(documents, _cutter(size), _matcher(size), across=False)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
