@@ -28,8 +28,7 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str = TOPIC,
                       min_partitions: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a live topic; lost offsets do not fail the stream.
 
-    Needs the Kafka connector on the classpath; offline, use
-    ``read_archive_stream`` over the topic archive instead.
+    Needs the Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
@@ -45,14 +44,6 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str = TOPIC,
     return reader.load()
 
 
-def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic archive (Parquet in the topic layout) as a stream of new files."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def publish(messages: DataFrame, topic: str = TOPIC, servers: str | None = None,
             path: str | None = None, options: dict[str, str] | None = None) -> str | None:
     """Publish rows of (key, value) and return the archive they went to, if any.
@@ -71,9 +62,17 @@ def publish(messages: DataFrame, topic: str = TOPIC, servers: str | None = None,
          .option("kafka.acks", "all").option("kafka.compression.type", "snappy").options(**(options or {})).save())
         return None
     path = path or scratch_path(spark, "topic")
-    last = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0] if path_exists(spark, path) else None
-    first = -1 if last is None else last
-    rows.select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-                (F.monotonically_increasing_id() + first + 1).alias("offset"), F.current_timestamp().alias("timestamp"),
-                F.lit(0).alias("timestampType")).write.mode("append").parquet(path)
+    append_messages(rows.withColumn("offset", F.monotonically_increasing_id() + next_offset(spark, path)), path, topic)
     return path
+
+
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset behind those of an archive."""
+    last = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0] if path_exists(spark, path) else None
+    return 0 if last is None else last + 1
+
+
+def append_messages(messages: DataFrame, path: str, topic: str = TOPIC) -> None:
+    """Append rows of (key, value, offset) to an archive in the topic's own layout."""
+    messages.select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
+                    F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")).write.mode("append").parquet(path)

@@ -8,10 +8,11 @@ code runs continuously with ``trigger="1 second"``.
 
 from __future__ import annotations
 
-import datetime as dt
+import functools
+import operator
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryException
 
@@ -21,10 +22,12 @@ from ..operators.scoring import predict_column
 from ..plans.message_jobs import decode, valid
 from ..plans.page_jobs import parsed_pages, review_messages_of
 from ..session import is_folder, path_exists, scratch_path
-from ..sources.tables import table_path
-from ..sources.topic import MESSAGE_KEY, MESSAGE_SCHEMA
+from ..sources.tables import read_table, table_path
+from ..sources.topic import MESSAGE_SCHEMA
+from .copies import each_message_once
 from .sinks import BatchStore, fan_out, print_batch
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SCORED_SCHEMA = ("partition int, offset bigint, asin string, reviewText string, "
                  "prediction string, processingTime timestamp")
 PAGE_MESSAGE_SCHEMA = "page_id bigint, review_index int, key string, asin string, reviewText string"
@@ -47,22 +50,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
     return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(data_dir)
 
 
-def new_messages(batch: DataFrame, store: BatchStore, schema: str, batch_id: int) -> DataFrame:
-    """Messages of a micro-batch, each once, that no earlier batch has stored.
-
-    An archive may hold copies of a message in any of its files. Only the
-    stretch of offsets that the batch covers is looked up in the store, so
-    nothing has to be remembered between batches and no message is too old.
-    """
-    spark, key = batch.sparkSession, ["partition", "offset"]
-    once = batch.dropDuplicates(MESSAGE_KEY)
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-    if low is None:
-        return once
-    stored = store.read(spark, schema, before=batch_id).where(F.col("offset").between(low, high)).select(*key)
-    return once.join(stored, key, "left_anti").select(*batch.columns)
-
-
 def score_messages(spark: SparkSession, messages: DataFrame, model: SentimentModel) -> DataFrame:
     """Decode, validate and score messages; processingTime is the micro-batch clock."""
     return valid(decode(messages)).select(
@@ -71,12 +58,31 @@ def score_messages(spark: SparkSession, messages: DataFrame, model: SentimentMod
         F.current_timestamp().alias("processingTime"))
 
 
-def first_start(spark: SparkSession, checkpoint: str) -> dt.datetime:
-    """When the stream of a checkpoint was first started; remembered beside the checkpoint."""
+def topic_ends(spark: SparkSession, archive: DataFrame, checkpoint: str) -> dict[tuple[str, int], int]:
+    """The last offset of each topic partition when the stream of a checkpoint first started.
+
+    Remembered beside the checkpoint, so that a restart also reads what was sent
+    while the stream was down.
+    """
     path = f"{checkpoint.rstrip('/')}-first-start"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        spark.range(1).select(F.current_timestamp().alias("started")).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).first()["started"]
+        archive.groupBy("topic", "partition").agg(F.max("offset").alias("last")).write.mode("overwrite").parquet(path)
+    ends = spark.read.schema("topic string, partition int, last bigint").parquet(path).collect()
+    return {(row["topic"], row["partition"]): row["last"] for row in ends}
+
+
+def sent_after(ends: dict[tuple[str, int], int]) -> Column:
+    """Whether a message lies behind the given ends; partitions without one are read whole."""
+    old = [(F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") <= last)
+           for (topic, partition), last in ends.items()]
+    return ~functools.reduce(operator.or_, old, F.lit(False))
+
+
+def scoring_handler(spark: SparkSession, model: SentimentModel, store: BatchStore,
+                    console: bool) -> Callable[[DataFrame, int], None]:
+    """Scores a micro-batch once and hands it to the store, and to the console if wanted."""
+    deliver = fan_out(store.write, *([print_batch] if console else []))
+    return lambda batch, batch_id: deliver(score_messages(spark, batch, model), batch_id)
 
 
 def start_query(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -84,7 +90,14 @@ def start_query(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     """Start a foreachBatch query; ``trigger=None`` consumes what is available and stops."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
-    return writer.start()
+    # Keyed state needs this store; a query keeps the one that it was started with.
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def run_until_consumed(start: Callable[[], StreamingQuery], max_restarts: int = 3) -> None:
@@ -100,28 +113,26 @@ def run_until_consumed(start: Callable[[], StreamingQuery], max_restarts: int =
 
 
 def score_review_stream(spark: SparkSession, data_dir: str, store_path: str | None = None,
-                        checkpoint: str | None = None, console: bool = False,
+                        checkpoint: str | None = None, console: bool = True,
                         trigger: str | None = None, messages: DataFrame | None = None,
-                        store: BatchStore | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        store: BatchStore | None = None, max_files_per_trigger: int | None = None,
+                        model: SentimentModel | None = None) -> DataFrame:
     """Score the review topic as a stream into the result store; returns the store's content.
 
     The source is the topic's archive, or a live topic given as ``messages``
     (see ``read_topic_stream``). With ``trigger`` the stream goes on until it is
-    stopped; otherwise it ends when all there is has been read.
+    stopped; otherwise it ends when all there is has been read. ``model``
+    defaults to the saved one of the data folder. ``console`` also shows the
+    first rows of every micro-batch.
     """
-    model = load_saved_model(spark, data_dir)
     store = store or BatchStore(store_path or scratch_path(spark, "scored-reviews"))
     ckpt = checkpoint or scratch_path(spark, "scored-reviews-checkpoint")
-    deliver = fan_out(store.write, *([print_batch] if console else []))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # A live topic delivers each offset once; only archives hold copies.
-        fresh = batch if messages is not None else new_messages(batch, store, SCORED_SCHEMA, batch_id)
-        deliver(score_messages(spark, fresh, model), batch_id)
+    handle = scoring_handler(spark, model or load_saved_model(spark, data_dir), store, console)
 
     def start() -> StreamingQuery:
-        source = messages if messages is not None else table_stream(
-            spark, data_dir, "review_messages", MESSAGE_SCHEMA, max_files_per_trigger)
+        # A live topic delivers each offset once; only archives hold copies.
+        source = messages if messages is not None else each_message_once(table_stream(
+            spark, data_dir, "review_messages", MESSAGE_SCHEMA, max_files_per_trigger))
         return start_query(source, handle, ckpt, trigger)
 
     run_until_consumed(start)
@@ -145,21 +156,23 @@ def fan_out_scored_stream(spark: SparkSession, data_dir: str, store_path: str |
 
 
 def read_review_topic(spark: SparkSession, data_dir: str, starting: str = "earliest",
-                      store_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                      store_path: str | None = None, checkpoint: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream in its own layout, every message once.
 
-    ``starting="latest"`` keeps messages sent after the stream's first start; a
-    restart on the same checkpoint keeps what was sent while it was down.
+    ``starting="latest"`` reads what lies behind the offsets that were there when
+    the stream first started, whatever time it bears; a restart on the same
+    checkpoint keeps what was sent while it was down.
     """
     store = BatchStore(store_path or scratch_path(spark, "topic-messages"))
     ckpt = checkpoint or scratch_path(spark, "topic-messages-checkpoint")
-    since = first_start(spark, ckpt) if starting == "latest" else None
+    ends = topic_ends(spark, read_table(spark, data_dir, "review_messages"), ckpt) if starting == "latest" else {}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        wanted = batch if since is None else batch.where(F.col("timestamp") >= F.lit(since))
-        store.write(new_messages(wanted, store, MESSAGE_SCHEMA, batch_id), batch_id)
+    def start() -> StreamingQuery:
+        stream = table_stream(spark, data_dir, "review_messages", MESSAGE_SCHEMA, max_files_per_trigger)
+        return start_query(each_message_once(stream.where(sent_after(ends))), store.write, ckpt)
 
-    run_until_consumed(lambda: start_query(table_stream(spark, data_dir, "review_messages", MESSAGE_SCHEMA), handle, ckpt))
+    run_until_consumed(start)
     return store.read(spark, MESSAGE_SCHEMA)
 
 

@@ -1,14 +1,17 @@
 """Streams over stored tables: same rows as the batch jobs, and restarts add no duplicates."""
 
+import datetime as dt
 import os
 import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sentimill.plans import message_jobs, page_jobs, result_jobs
-from sentimill.streaming import jobs
+from sentimill.sources.topic import MESSAGE_SCHEMA
+from sentimill.streaming import copies, jobs
 from sentimill.streaming.sinks import BatchStore
 from tests.helpers import assert_rows_equal
 
@@ -96,5 +99,34 @@ def test_upsert_stream_is_idempotent(spark, sf001):
     assert_rows_equal(_rows(again, cols), expected)
 
 
-def test_latest_start_reads_nothing_from_the_archive(spark, sf001):
-    assert jobs.read_review_topic(spark, sf001, starting="latest").count() == 0
+def test_latest_start_reads_what_is_sent_later_whatever_its_time(spark, split_archive, tmp_path):
+    place = {"starting": "latest", "store_path": str(tmp_path / "store"), "checkpoint": str(tmp_path / "ckpt")}
+    assert jobs.read_review_topic(spark, split_archive, **place).count() == 0
+    archive = spark.read.parquet(f"{split_archive}/review_messages.parquet")
+    last = archive.where("partition = 0").orderBy(F.desc("offset")).limit(1)
+    # Sent after the start, but created long before it; and a copy of an old message.
+    late = last.withColumn("offset", F.col("offset") + 5).withColumn("timestamp", F.lit("2001-01-01").cast("timestamp"))
+    late.unionByName(last).unionByName(late).write.mode("append").parquet(f"{split_archive}/review_messages.parquet")
+    found = jobs.read_review_topic(spark, split_archive, **place).collect()
+    assert [row["offset"] for row in found] == [last.first()["offset"] + 5]
+
+
+def test_copies_are_dropped_across_batches_and_blocks(spark, tmp_path):
+    def message(partition, offset):
+        return None, b"{}", "t", partition, offset, dt.datetime(2025, 1, 1), 0
+
+    places = [(0, 0), (0, 1), (1, 1), (0, copies.BLOCK), (0, 1 << 40)]
+    for k, batch in enumerate([places[:3] + places[:2], places, places[2:] + [(0, 2)]]):
+        path = tmp_path / "review_messages.parquet" / f"part-{k}"
+        spark.createDataFrame([message(*p) for p in batch], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(path))
+    for k, file in enumerate(sorted((tmp_path / "review_messages.parquet").glob("*/*.parquet"))):
+        file.rename(tmp_path / "review_messages.parquet" / f"{k}.parquet")
+    found = jobs.read_review_topic(spark, str(tmp_path), store_path=str(tmp_path / "store"), max_files_per_trigger=1)
+    assert len(list((tmp_path / "store").glob("batch_id=*"))) == 3
+    assert sorted((r["partition"], r["offset"]) for r in found.collect()) == sorted([*places, (0, 2)])
+
+
+def test_console_shows_every_micro_batch(spark, sf001, capsys):
+    jobs.fan_out_scored_stream(spark, sf001)
+    shown = capsys.readouterr().out
+    assert "Batch: 0" in shown and "processingTime" in shown and "only showing top 20 rows" in shown
