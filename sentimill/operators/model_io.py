@@ -1,17 +1,23 @@
 """The sentiment model as stored tables, and saving / loading it.
 
 A model is the cleaner's stop list, the vocabulary with idf weights, one
-coefficient per class and term, and one intercept per class. It is kept as
-three Parquet tables under one folder so that it is written and read by
-Spark like any other data set, and can be inspected with SQL:
+coefficient per class and term, and one intercept per class. Each time a model
+is saved, its three Parquet tables go to a new folder ``version-...`` below the
+model's own, where they can be inspected with SQL:
 
 * ``terms``      -- term, idf, w_<label> for every class
 * ``classes``    -- label, class_index, intercept
 * ``stop_words`` -- word
+
+The table ``versions`` then gets a row with their checksums, and the last row
+names the model to load. A save that fails leaves the model before it in place,
+and a model may be saved over the one that it was loaded from. Earlier versions
+stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import feature_tokens, load_stop_words
+from ..session import path_exists
 from .features import MAX_BROADCAST_TERMS, TermTable, TermVectorizer, collect_term_table
 
 TERMS, CLASSES, STOP_WORDS = "terms", "classes", "stop_words"
-DIGEST = "digest"
-DIGEST_SCHEMA = "checksum string, terms long"
+VERSIONS = "versions"
+VERSION_SCHEMA = "number long, version string, checksums map<string, string>"
 
 
 def coef_column(label: str) -> str:
@@ -78,46 +85,45 @@ class SentimentModel:
         return pick
 
     # -- persistence ---------------------------------------------------
+    def _tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        classes = [(l, i, float(b)) for i, (l, b) in enumerate(zip(self.labels, self.intercepts))]
+        return {TERMS: self.terms,
+                CLASSES: spark.createDataFrame(classes, "label string, class_index int, intercept double").coalesce(1),
+                STOP_WORDS: spark.createDataFrame([(w,) for w in self.stop_words], "word string").coalesce(1)}
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model folder, replacing any model already there."""
-        base = path.rstrip("/")
-        # The digest goes first and last: while the tables are replaced, none is there to match them.
-        digest = self._digest(self.terms)
-        spark.createDataFrame([("", 0)], DIGEST_SCHEMA).write.mode("overwrite").parquet(f"{base}/{DIGEST}")
-        self.terms.write.mode("overwrite").parquet(f"{base}/{TERMS}")
-        spark.createDataFrame(
-            [(l, i, float(b)) for i, (l, b) in enumerate(zip(self.labels, self.intercepts))],
-            "label string, class_index int, intercept double",
-        ).coalesce(1).write.mode("overwrite").parquet(f"{base}/{CLASSES}")
-        spark.createDataFrame([(w,) for w in self.stop_words], "word string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{base}/{STOP_WORDS}")
-        spark.createDataFrame([digest], DIGEST_SCHEMA).write.mode("overwrite").parquet(f"{base}/{DIGEST}")
-
-    @staticmethod
-    def _digest(terms: DataFrame) -> tuple[str, int]:
-        """A checksum over all terms and weights, whatever their order, and their number."""
-        row = terms.agg(F.sum(F.xxhash64(*sorted(terms.columns)).cast("decimal(38,0)")).cast("string"), F.count(F.lit(1))).first()
-        return row[0] or "", row[1]
+        """Write the model below ``path``, where it takes the place of any model saved before."""
+        base, version = path.rstrip("/"), f"version-{uuid.uuid4().hex}"
+        for name, table in self._tables(spark).items():
+            table.write.parquet(f"{base}/{version}/{name}")
+        checksums = {name: _checksum(spark.read.parquet(f"{base}/{version}/{name}")) for name in (TERMS, CLASSES, STOP_WORDS)}
+        before = spark.read.schema(VERSION_SCHEMA).parquet(f"{base}/{VERSIONS}").agg(F.max("number")).first()[0] \
+            if path_exists(spark, f"{base}/{VERSIONS}") else None
+        spark.createDataFrame([((before or 0) + 1, version, checksums)], VERSION_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{base}/{VERSIONS}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
-        """Read a model folder; a missing or damaged model raises instead of scoring."""
+        """Read the model saved last; a missing or damaged one raises instead of scoring."""
         base = path.rstrip("/")
         try:
-            terms = spark.read.parquet(f"{base}/{TERMS}")
-            classes = spark.read.parquet(f"{base}/{CLASSES}")
-            stop = spark.read.parquet(f"{base}/{STOP_WORDS}")
-            saved = tuple(spark.read.parquet(f"{base}/{DIGEST}").first())
-            model = cls.from_tables(terms, classes, stop)
+            last = spark.read.schema(VERSION_SCHEMA).parquet(f"{base}/{VERSIONS}").orderBy(F.desc("number")).first()
+            tables = {name: spark.read.parquet(f"{base}/{last['version']}/{name}") for name in (TERMS, CLASSES, STOP_WORDS)}
+            damaged = [name for name, table in tables.items() if _checksum(table) != last["checksums"][name]]
+            model = cls.from_tables(*tables.values())
         except Exception as err:  # the job must stop, not score with a broken model
             raise RuntimeError(f"cannot load sentiment model from {path}: {err}") from err
-        if len(set(model.labels)) != len(model.labels):
-            raise RuntimeError(f"damaged sentiment model at {path}: repeated labels")
-        if saved != cls._digest(terms):
-            raise RuntimeError(f"damaged sentiment model at {path}: its terms are not those that were saved")
+        if damaged:
+            raise RuntimeError(f"damaged sentiment model at {path}: {', '.join(damaged)} are not as they were saved")
         return model
 
 
+def _checksum(table: DataFrame) -> str:
+    """A checksum over all rows, whatever their order, and their number."""
+    row = table.agg(F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)")).cast("string"), F.count(F.lit(1))).first()
+    return f"{row[0]} over {row[1]} rows"
+
+
 def load_saved_model(spark: SparkSession, data_dir: str) -> SentimentModel:
     """The stored model tables (model_terms, model_classes, stop_words) of a data folder."""
     from ..sources.tables import read_table
