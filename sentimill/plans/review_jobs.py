@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.labels import LABELS, label_sentiment as sentiment_of
 from ..operators import features as feat
+from ..session import scratch_path
 from ..sources.tables import read_table
 
 
@@ -53,13 +54,17 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce(F.try_divide(F.col("reviews").cast("double"), total), F.lit(0.0)).alias("share"))
 
 
-def quarantine_training_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews training drops for lack of usable text: null_text or blank_text."""
+def quarantine_training_reviews(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Reviews training drops for lack of usable text: null_text or blank_text.
+
+    Written as a table to ``path``, by default below the checkpoint folder, and returned.
+    """
     text = F.col("reviewText")
     reason = (F.when(text.isNull(), F.lit("null_text"))
                .when(T.is_blank(text), F.lit("blank_text")))
-    return (_reviews(spark, data_dir).select("review_id", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    path = path or scratch_path(spark, "quarantined-reviews")
+    _reviews(spark, data_dir).select("review_id", reason.alias("reason")).where(F.col("reason").isNotNull()).write.parquet(path)
+    return spark.read.schema("review_id bigint, reason string").parquet(path)
 
 
 def text_lower(spark: SparkSession, data_dir: str) -> DataFrame:

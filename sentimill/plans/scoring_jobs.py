@@ -75,15 +75,16 @@ def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_probabilities(margins, pairs).select("row_id", "p_negative", "p_neutral", "p_positive")
 
 
-def rescore_failed_results(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def rescore_failed_results(spark: SparkSession, data_dir: str, path: str | None = None, store: str | None = None) -> DataFrame:
     """Give stored results that a model failure left without a prediction the saved model's.
 
+    ``store`` names the stored documents, by default the table ``result_docs``.
     The repaired store is written to ``path``, by default below the checkpoint
     folder, and returned: every document as it was, but for the predictions
     that were empty, with ``rescored`` telling which.
     """
     model = load_saved_model(spark, data_dir)
-    stored = read_table(spark, data_dir, "result_docs")
+    stored = spark.read.parquet(store) if store else read_table(spark, data_dir, "result_docs")
     failed = F.col("prediction") == F.lit("")
     columns = ["_id", "asin", "reviewText", "prediction", "processingTime"]
     repaired = score_reviews(spark, stored.where(failed).select("_id", "asin", "reviewText", "processingTime"), model, "_id")

@@ -33,6 +33,7 @@ from ..operators.split import stratified_split
 from ..session import scratch_path, stored
 from ..sources import json_docs as J
 from ..sources.tables import read_table
+from .json_jobs import dump_lines
 
 SEED = 42
 REPORT_COLUMNS = ["label", "support", "precision", "recall", "f1"]
@@ -138,10 +139,20 @@ def train_review_classifier(spark: SparkSession, data_dir: str, model_path: str
     return train_and_report(spark, _labelled_reviews(spark, data_dir), stop, model_path)
 
 
-def train_from_json_dump(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train and save the model straight from JSON-lines dumps; files with a bad line are skipped."""
+def train_from_json_dump(spark: SparkSession, data_dir: str, model_path: str | None = None, files: str | None = None,
+                         rejected_path: str | None = None) -> DataFrame:
+    """Train and save the model straight from JSON-lines dumps: the stored table's, or those on disk at ``files``.
+
+    A file with a bad line is left out as a whole. Such files are listed, with
+    their number of bad lines, in a table at ``rejected_path``, by default below
+    the checkpoint folder.
+    """
     stop = load_stop_words(read_table(spark, data_dir, "stop_words"))
-    records = J.failfast_records(J.parse_dump_lines(read_table(spark, data_dir, "review_dump_lines")))
+    parsed = stored(J.parse_dump_lines(dump_lines(spark, data_dir, files)), "dump-lines")
+    rejected_path = rejected_path or scratch_path(spark, "rejected-dump-files")
+    J.files_with_bad_lines(parsed).write.parquet(rejected_path)
+    print(f"files with bad lines, left out: {spark.read.parquet(rejected_path).count()}, listed in {rejected_path}", flush=True)
+    records = J.failfast_records(parsed)
     records = with_global_index(usable(records), ["file_name", "line_no"], "id")
     rows = records.select("id", "reviewText", label_sentiment("overall").alias("label"))
     return train_and_report(spark, rows, stop, model_path)

@@ -44,6 +44,11 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str = TOPIC,
     return reader.load()
 
 
+def _key_and_value(messages: DataFrame, *others: str) -> DataFrame:
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
+    return messages.select(key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *others)
+
+
 def publish(messages: DataFrame, topic: str = TOPIC, servers: str | None = None,
             path: str | None = None, options: dict[str, str] | None = None) -> str | None:
     """Publish rows of (key, value) and return the archive they went to, if any.
@@ -55,8 +60,7 @@ def publish(messages: DataFrame, topic: str = TOPIC, servers: str | None = None,
     may append to an archive.
     """
     spark = messages.sparkSession
-    key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
-    rows = messages.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
+    rows = _key_and_value(messages)
     if servers:
         (rows.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
          .option("kafka.acks", "all").option("kafka.compression.type", "snappy").options(**(options or {})).save())
@@ -73,6 +77,6 @@ def next_offset(spark: SparkSession, path: str) -> int:
 
 
 def append_messages(messages: DataFrame, path: str, topic: str = TOPIC) -> None:
-    """Append rows of (key, value, offset) to an archive in the topic's own layout."""
-    messages.select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
+    """Append rows of (value, offset), and maybe key, to an archive in the topic's own layout."""
+    _key_and_value(messages, "offset").select("key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
                     F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")).write.mode("append").parquet(path)

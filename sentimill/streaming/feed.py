@@ -3,10 +3,8 @@
 Two streams run side by side. The sender reads replay files as they arrive and
 appends one message per element to the topic's archive; the scorer reads the
 archive from where it ended at the first start. What ties them together is the
-sender's ledger: each micro-batch is first laid down there, with the file and
-position of every message and the offset it gets. A batch that is sent again
-after a failure takes its offsets from the ledger, so the topic holds copies at
-most, and the scorer takes each offset once.
+sender's ledger, which holds the file and position of every message and the
+offset that it has in the topic, also when it is sent again after a failure.
 """
 
 from __future__ import annotations
@@ -15,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.model_io import load_saved_model
+from ..operators.model_io import SentimentModel, load_saved_model
+from ..plans.training_jobs import train_from_json_dump
 from ..session import path_exists, scratch_path
-from ..sources.json_docs import replay_elements, unreadable_replay_files
-from ..sources.topic import MESSAGE_SCHEMA, TOPIC, append_messages, next_offset
+from ..sources.json_docs import replay_messages, unreadable_replay_files
+from ..sources.topic import MESSAGE_SCHEMA, TOPIC
 from .copies import each_message_once
-from .jobs import SCORED_SCHEMA, run_until_consumed, scoring_handler, sent_after, start_query, table_stream, topic_ends
-from .sinks import BatchStore
+from .jobs import SCORED_SCHEMA, run_until_consumed, score_review_stream, scoring_handler, sent_after, start_query, table_stream, topic_ends
+from .sinks import BatchStore, TopicSender
 
 REPLAY_SCHEMA = "file_name string, body string"
-LEDGER_SCHEMA = "file_name string, position int, value binary, offset bigint"
 
 
 def replay_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,40 +33,16 @@ def replay_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
 
 
-class ReplaySender:
-    """Publishes the elements of replay files to a topic archive, each at one offset."""
-
-    def __init__(self, topic_path: str, ledger: str):
-        self.topic_path, self.ledger = topic_path, ledger.rstrip("/")
-
-    def __call__(self, files: DataFrame, batch_id: int) -> None:
-        spark, entry = files.sparkSession, f"{self.ledger}/batch_id={batch_id}"
-        if not path_exists(spark, f"{entry}/_SUCCESS"):
-            unreadable_replay_files(files).write.mode("overwrite").parquet(f"{self.ledger}-unreadable/batch_id={batch_id}")
-            first = next_offset(spark, self.topic_path)
-            (replay_elements(files).select("file_name", "position", F.to_json("element").cast("binary").alias("value"))
-             .withColumn("offset", F.monotonically_increasing_id() + first).write.mode("overwrite").parquet(entry))
-        self.send(spark.read.schema(LEDGER_SCHEMA).parquet(entry))
-
-    def send(self, messages: DataFrame) -> None:
-        append_messages(messages.withColumn("key", F.lit(None).cast("binary")), self.topic_path)
-
-    def unreadable(self, spark: SparkSession) -> DataFrame:
-        """Files that are neither a JSON array nor an object, with the reason."""
-        path = f"{self.ledger}-unreadable"
-        schema = "file_name string, reason string"
-        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-
-
 def feed_and_score_reviews(spark: SparkSession, data_dir: str, files: str | None = None, topic_path: str | None = None,
                            store: BatchStore | None = None, checkpoint: str | None = None, trigger: str = "1 second",
-                           max_files_per_trigger: int | None = None, sender: ReplaySender | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, sender: TopicSender | None = None) -> DataFrame:
     """Send replay files through the topic and score them live; returns the store's content.
 
     Replay files come from the stored table, or from the folder ``files``. The
     scorer starts first and reads only what is sent after its first start. It
     ends once all files are sent and scored. Files that are not a JSON array or
-    object send nothing; ``ReplaySender.unreadable`` lists them.
+    object send nothing; they are listed, with the reason, in the table
+    ``unreadable`` below ``checkpoint``.
 
     ``store`` is any document store that ``BatchStore`` can write. With the same
     ``topic_path``, ``store`` and ``checkpoint`` a stopped run goes on where it
@@ -77,7 +51,8 @@ def feed_and_score_reviews(spark: SparkSession, data_dir: str, files: str | None
     ckpt = (checkpoint or scratch_path(spark, "feed-checkpoint")).rstrip("/")
     topic_path = topic_path or scratch_path(spark, "topic")
     store = store or BatchStore(scratch_path(spark, "scored-reviews"))
-    sender = sender or ReplaySender(topic_path, f"{ckpt}/ledger")
+    sender = sender or TopicSender(topic_path, f"{ckpt}/ledger")
+    unreadable = BatchStore(f"{ckpt}/unreadable")
     if not path_exists(spark, topic_path):
         spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(topic_path)
 
@@ -88,10 +63,14 @@ def feed_and_score_reviews(spark: SparkSession, data_dir: str, files: str | None
         topic = spark.readStream.schema(MESSAGE_SCHEMA).parquet(topic_path).where(F.col("topic") == TOPIC)
         return start_query(each_message_once(topic.where(sent_after(ends))), handle, f"{ckpt}/scorer", trigger if until_stopped else None)
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        unreadable.write(unreadable_replay_files(batch), batch_id)
+        sender.write(replay_messages(batch), batch_id)
+
     def send() -> StreamingQuery:
         table = (replay_file_stream(spark, files, max_files_per_trigger) if files
                  else table_stream(spark, data_dir, "replay_files", REPLAY_SCHEMA, max_files_per_trigger))
-        return start_query(table, sender, f"{ckpt}/sender")
+        return start_query(table, publish, f"{ckpt}/sender")
 
     live = score(until_stopped=True)
     try:
@@ -101,3 +80,18 @@ def feed_and_score_reviews(spark: SparkSession, data_dir: str, files: str | None
     # Scores what the live query had not come to, also if it failed on the way.
     run_until_consumed(lambda: score(until_stopped=False))
     return store.read(spark, SCORED_SCHEMA).select("asin", "reviewText", "prediction", "processingTime")
+
+
+def train_and_serve_reviews(spark: SparkSession, data_dir: str, files: str | None = None, model_path: str | None = None,
+                            store: BatchStore | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Train a model from review dumps, save it, and score the topic with it; returns the store's content.
+
+    Dumps come from the stored table, or from disk at ``files``. The hold-out
+    report is shown. The stream runs in a new session that loads the model, and
+    stops if it can't. To go on later, call ``score_review_stream`` with the
+    saved model and the same store and checkpoint.
+    """
+    model_path = model_path or scratch_path(spark, "served-model")
+    train_from_json_dump(spark, data_dir, model_path, files).show(truncate=False)
+    serving = spark.newSession()
+    return score_review_stream(serving, data_dir, store=store, checkpoint=checkpoint, model=SentimentModel.load(serving, model_path))

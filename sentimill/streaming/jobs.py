@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryException
 
+from ..functions.messages import encode_json
 from ..operators.model_io import SentimentModel, load_saved_model
 from ..operators.results import merge_table_rows, result_table_view, to_table_rows
 from ..operators.scoring import predict_column
@@ -25,7 +26,7 @@ from ..session import is_folder, path_exists, scratch_path
 from ..sources.tables import read_table, table_path
 from ..sources.topic import MESSAGE_SCHEMA
 from .copies import each_message_once
-from .sinks import BatchStore, fan_out, print_batch
+from .sinks import BatchStore, TopicSender, fan_out, print_batch
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SCORED_SCHEMA = ("partition int, offset bigint, asin string, reviewText string, "
@@ -177,20 +178,28 @@ def read_review_topic(spark: SparkSession, data_dir: str, starting: str = "earli
 
 
 def stream_page_reviews(spark: SparkSession, data_dir: str, store_path: str | None = None,
-                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Extract and publish reviews of pages as they arrive; each page handled once."""
-    store = BatchStore(store_path or scratch_path(spark, "page-messages"))
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                        topic_path: str | None = None) -> DataFrame:
+    """Extract reviews of pages as they arrive and publish them; each page handled once.
+
+    Every review becomes a message keyed by product in the topic archive at
+    ``topic_path``, by default a new one below the checkpoint folder. Returns
+    what was published, from the store that also fixes each message's offset.
+    """
+    store = store_path or scratch_path(spark, "page-messages")
     ckpt = checkpoint or scratch_path(spark, "page-messages-checkpoint")
+    sender = TopicSender(topic_path or scratch_path(spark, "topic"), store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(review_messages_of(parsed_pages(batch)), batch_id)
+        reviews = review_messages_of(parsed_pages(batch))
+        sender.write(reviews.withColumn("value", encode_json("asin", "reviewText")), batch_id)
 
     def start() -> StreamingQuery:
         stream = table_stream(spark, data_dir, "review_pages", PAGES_SCHEMA, max_files_per_trigger)
         return start_query(stream, handle, ckpt)
 
     run_until_consumed(start)
-    return store.read(spark, PAGE_MESSAGE_SCHEMA)
+    return BatchStore(store).read(spark, PAGE_MESSAGE_SCHEMA)
 
 
 def stream_upsert_results(spark: SparkSession, data_dir: str, store_path: str | None = None,

@@ -28,9 +28,10 @@ def test_every_row_has_probabilities(spark, sf001):
     assert all(min(r[1:]) >= -1e-9 and abs(sum(r[1:]) - 1) < 1e-9 for r in rows)
 
 
-def test_repair_fills_empty_predictions_only(spark, sf001):
+def test_repair_fills_empty_predictions_only(spark, sf001, tmp_path):
     before = {r["_id"]: r for r in spark.read.parquet(f"{sf001}/result_docs.parquet").collect()}
-    after = scoring_jobs.rescore_failed_results(spark, sf001).collect()
+    after = scoring_jobs.rescore_failed_results(spark, sf001, path=str(tmp_path / "repaired")).collect()
+    assert not scoring_jobs.rescore_failed_results(spark, sf001, store=str(tmp_path / "repaired")).where("rescored").count()
     assert {r["_id"] for r in after} == set(before) and len(after) == len(before)
     assert all(r["prediction"] and r["rescored"] == (before[r["_id"]]["prediction"] == "") for r in after)
     assert all(r["rescored"] or r["prediction"] == before[r["_id"]]["prediction"] for r in after)

@@ -3,9 +3,14 @@
 import json
 
 
+from pyspark.sql import functions as F
+
+from sentimill.operators.model_io import SentimentModel
 from sentimill.plans import json_jobs
-from sentimill.streaming.feed import ReplaySender, feed_and_score_reviews
-from sentimill.streaming.sinks import BatchStore
+from sentimill.plans.message_jobs import scored_messages
+from sentimill.plans.scoring_jobs import score_reviews
+from sentimill.streaming.feed import feed_and_score_reviews, train_and_serve_reviews
+from sentimill.streaming.sinks import BatchStore, TopicSender
 from tests.helpers import assert_rows_equal
 
 COLUMNS = ["asin", "reviewText", "prediction"]
@@ -25,7 +30,7 @@ class StoreFailsOnce(BatchStore):
             raise RuntimeError("made-up failure between the store and the checkpoint")
 
 
-class SenderFailsOnce(ReplaySender):
+class SenderFailsOnce(TopicSender):
     failed = False
 
     def send(self, messages):
@@ -44,7 +49,7 @@ def test_results_equal_scored_replay_files_despite_failures(spark, sf001, tmp_pa
     expected = _rows(json_jobs.score_replay_file(spark, sf001))
     assert store.failed and sender.failed
     assert_rows_equal(_rows(found), expected)
-    reported = {row["file_name"] for row in sender.unreadable(spark).collect()}
+    reported = {row["file_name"] for row in spark.read.parquet(f"{ckpt}/unreadable").collect()}
     assert reported == {row["file_name"] for row in json_jobs.unreadable_replay_files(spark, sf001).collect()}
     # A later start on the same checkpoint has nothing to add.
     again = feed_and_score_reviews(spark, sf001, topic_path=topic, store=store, checkpoint=ckpt)
@@ -60,3 +65,13 @@ def test_files_on_disk(spark, sf001, tmp_path):
     (tmp_path / "in" / "c.json").write_text("[{")
     found = feed_and_score_reviews(spark, sf001, files=str(tmp_path / "in"), store=BatchStore(str(tmp_path / "out"), "json"), max_files_per_trigger=1)
     assert [row[:2] for row in _rows(found)] == [("B000000001", "good cable")] * 3
+
+
+def test_stream_serves_the_newly_trained_model(spark, sf001, tmp_path):
+    model = str(tmp_path / "model")
+    served = train_and_serve_reviews(spark, sf001, model_path=model)
+    texts = served.select("reviewText", "prediction").distinct()
+    expected = score_reviews(spark, texts.withColumn("review_id", F.monotonically_increasing_id()).drop("prediction"), SentimentModel.load(spark, model))
+    assert_rows_equal([tuple(r) for r in texts.collect()], [(r["reviewText"], r["prediction"]) for r in expected.collect()])
+    kept = scored_messages(spark, sf001).select("partition", "offset")
+    assert_rows_equal([tuple(r) for r in served.select("partition", "offset").collect()], [tuple(r) for r in kept.collect()])

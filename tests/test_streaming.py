@@ -1,6 +1,7 @@
 """Streams over stored tables: same rows as the batch jobs, and restarts add no duplicates."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 from pathlib import Path
@@ -82,10 +83,13 @@ def test_published_messages_can_be_streamed(spark, sf001, tmp_path):
     assert jobs.read_review_topic(spark, str(tmp_path)).count() == 2 * sent
 
 
-def test_page_stream_equals_batch(spark, sf001):
+def test_page_stream_equals_batch(spark, sf001, tmp_path):
     cols = ["page_id", "review_index", "key", "asin", "reviewText"]
-    assert_rows_equal(_rows(jobs.stream_page_reviews(spark, sf001), cols),
-                      _rows(page_jobs.publish_page_reviews(spark, sf001), cols))
+    topic = str(tmp_path / "topic")
+    published = _rows(page_jobs.publish_page_reviews(spark, sf001), cols)
+    assert_rows_equal(_rows(jobs.stream_page_reviews(spark, sf001, topic_path=topic), cols), published)
+    messages = [(bytes(r["key"]).decode(), json.loads(bytes(r["value"]))) for r in spark.read.parquet(topic).collect()]
+    assert sorted(messages, key=str) == sorted(((key, {"asin": asin, "reviewText": text}) for _, _, key, asin, text in published), key=str)
 
 
 def test_upsert_stream_is_idempotent(spark, sf001):
