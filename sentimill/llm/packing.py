@@ -10,6 +10,7 @@ are left partly filled in the end, however many groups there were.
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -74,6 +75,66 @@ def best_fit(lengths: np.ndarray, limit: int) -> list[list[int]]:
     return bins
 
 
+class OpenBins:
+    """Underfull bins, found by the length of a piece they hold and by their room.
+
+    ``reach[t]`` is the longest load that some bin can take for a piece of length
+    t that it gives back; length 0 stands for giving nothing back.
+    """
+
+    def __init__(self, bins: list[list[int]], lengths: np.ndarray, limit: int):
+        self.bins, self.lengths, self.limit = bins, lengths, limit
+        self.fill = [int(lengths[b].sum()) for b in bins]
+        self.heaps: list[list[tuple[int, int]]] = [[] for _ in range(limit + 1)]
+        self.reach = np.full(limit + 1, -1, np.int64)
+        self.open = {b for b, fill in enumerate(self.fill) if fill < limit}
+        for b in self.open:
+            self.enter(b)
+
+    def _sizes(self, b: int) -> set[int]:
+        return {0, *self.lengths[self.bins[b]].tolist()}
+
+    def _holds(self, size: int, room: int, b: int) -> bool:
+        return b in self.open and self.limit - self.fill[b] == room and (size == 0 or size in self.lengths[self.bins[b]])
+
+    def enter(self, b: int) -> None:
+        for size in self._sizes(b):
+            heapq.heappush(self.heaps[size], (self.fill[b] - self.limit, b))
+            self.refresh(size)
+
+    def refresh(self, size: int) -> None:
+        """Drop outdated entries for pieces of a length, and note the greatest reach left."""
+        heap = self.heaps[size]
+        while heap and not self._holds(size, -heap[0][0], heap[0][1]):
+            heapq.heappop(heap)
+        self.reach[size] = size - heap[0][0] if heap else -1
+
+    def close(self, b: int) -> None:
+        self.open.discard(b)
+        for size in self._sizes(b):
+            self.refresh(size)
+
+    def least_exchange(self, load: int) -> int:
+        """The shortest piece that some bin would give back for a load; the load's length if there is none."""
+        fits = self.reach[:load] >= load
+        return int(fits.argmax()) if fits.any() else load
+
+    def exchange(self, load: list[int], size: int) -> list[int]:
+        """Put pieces into the bin with most room of those that hold a piece of this length; returns what it gives back."""
+        b = self.heaps[size][0][1]
+        before = self._sizes(b)
+        back = [next(i for i in self.bins[b] if self.lengths[i] == size)] if size else []
+        self.bins[b] = [i for i in self.bins[b] if i not in back] + load
+        self.fill[b] += int(self.lengths[load].sum()) - size
+        for old in before:
+            self.refresh(old)
+        if self.fill[b] < self.limit:
+            self.enter(b)
+        else:
+            self.close(b)
+        return back
+
+
 def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[list[int]]:
     """Local search: pour the emptiest bins into the others' room.
 
@@ -82,38 +143,26 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[l
     pieces for a smaller one. Every step raises the sum of squared fills. A bin
     that no step empties keeps what is left in it.
     """
-    fill = np.array([lengths[b].sum() for b in bins], np.int64)
-    order = [b for b in np.argsort(fill, kind="stable").tolist() if fill[b] < limit]
-    open_bins = set(order)
-    for source in order:
-        while bins[source]:
-            others = [b for b in open_bins if b != source and fill[b] < limit and fill[b] >= fill[source]]
-            if not others:
-                break
-            # Exchangeable pieces of the other bins; a piece of length 0 stands for a plain move.
-            item = np.array([i for b in others for i in (-1, *bins[b])])
-            home = np.repeat(others, [len(bins[b]) + 1 for b in others])
-            size = np.where(item < 0, 0, lengths[item])
-            room = limit - fill[home]
-            mine = sorted(bins[source], key=lambda i: -lengths[i])
-            offers = [(i,) for i in mine] + [(i, j) for n, i in enumerate(mine[:32]) for j in mine[n + 1:32]]
-            best = (0, None, None)
+    others = OpenBins([list(b) for b in bins], lengths, limit)
+    for source in sorted(others.open, key=lambda b: (others.fill[b], b)):
+        if source not in others.open:
+            continue
+        others.close(source)
+        held = others.bins[source]
+        while held:
+            mine = sorted(held, key=lambda i: -lengths[i])
+            offers = [[i] for i in mine] + [[i, j] for n, i in enumerate(mine[:32]) for j in mine[n + 1:32]]
+            best = (0, [], 0)
             for offer in offers:
-                gain = int(lengths[list(offer)].sum()) - size
-                gain[gain > room] = 0
-                at = int(gain.argmax())
-                if gain[at] > best[0]:
-                    best = (int(gain[at]), offer, at)
-            gain, offer, at = best
+                load = int(lengths[offer].sum())
+                if load - best[0] > 0 and load <= limit and load - (back := others.least_exchange(load)) > best[0]:
+                    best = (load - back, offer, back)
+            gain, offer, back = best
             if not gain:
                 break
-            target, back = int(home[at]), int(item[at])
-            bins[source] = [i for i in bins[source] if i not in offer] + ([back] if back >= 0 else [])
-            bins[target] = [i for i in bins[target] if i != back] + list(offer)
-            fill[source] -= gain
-            fill[target] += gain
-        open_bins.discard(source)
-    return [b for b in bins if b]
+            held = [i for i in held if i not in offer] + others.exchange(offer, back)
+        others.bins[source] = held
+    return [b for b in others.bins if b]
 
 
 def _group_packer(limit: int, level: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:

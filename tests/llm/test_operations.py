@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -171,6 +172,18 @@ def test_local_search_empties_a_bin_that_best_fit_leaves():
     assert len(best_fit(np.array([60, 50, 50, 40]), 100)) == 2
 
 
+def test_local_search_takes_little_longer_for_each_piece():
+    draw = np.random.default_rng(3)
+    lengths = np.append(draw.integers(2100, 4090, 6000), draw.integers(1, 1500, 2000))
+    draw.shuffle(lengths)
+    begin = time.perf_counter()
+    start = [[i] for i in range(len(lengths))]
+    bins = empty_bins(start, lengths, 4096)
+    assert time.perf_counter() - begin < 20
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths))) and all(lengths[b].sum() <= 4096 for b in bins)
+    assert len(bins) <= 6100
+
+
 def test_known_passages(documents, rows, nothing):
     first, expected = {}, {}
     for doc, text in rows:
