@@ -123,7 +123,7 @@ def read_replay_files(spark: SparkSession, path: str) -> DataFrame:
 def _parsed_bodies(files: DataFrame) -> DataFrame:
     """file_name, head (the first character) and the elements of every readable body."""
     _accept_repeated_fields(files)
-    head = F.substring(F.regexp_replace("body", _JSON_SPACE, ""), 1, 1)
+    head = F.regexp_extract("body", r"^[ \t\r\n]*([^ \t\r\n])", 1)
     return files.select("file_name", "body", head.alias("head")).select(
         "file_name", "head", "body",
         F.when(F.col("head") == "[", _strict(F.col("body"), "array<variant>", f"[{MARKER}]"))
