@@ -75,8 +75,20 @@ def _gnu_forms() -> list[tuple[str, str]]:
     return forms
 
 
+# The heads of full licence texts, with the dates that only these bear.
+TITLES = (
+    ("LGPL-3.0-only", "gnu lesser general public license version 3 29 june 2007"),
+    ("LGPL-2.1-only", "gnu lesser general public license version 2 1 february 1999"),
+    ("AGPL-3.0-only", "gnu affero general public license version 3 19 november 2007"),
+    ("GPL-3.0-only", "gnu general public license version 3 29 june 2007"),
+    ("GPL-2.0-only", "gnu general public license version 2 june 1991"),
+    ("Apache-2.0", "apache license version 2 0 january 2004"),
+    ("MIT", "(?:the )?mit license(?: mit)? copyright"),
+)
+
 # Identifier and pattern of wordings that vary, tried in this order.
 FORMS = (
+    *((f"{name.lower().replace('.', '-')}-title", wording) for name, wording in TITLES),
     *_gnu_forms(),
     ("bsd-names", "neither the names? of .{1,120}? n?or the names of (?:its|his|her|their) contributors may be used to endorse or promote "
                   "products derived from this software without specific prior written permission"),
@@ -84,8 +96,8 @@ FORMS = (
                   "provided that the above copyright notice and this permission notice appear in all copies"),
     ("apache-notice", rf"{_UNDER}apache(?: software)?{_LICENCE}(?: version)? v?2(?: 0)?"),
     ("mit-notice", rf"{_UNDER}(?:mit|expat){_LICENCE}"),
-    ("bsd-3-notice", rf"{_UNDER}(?:bsd 3|3|three|new|modified)(?: clause)?(?: bsd)?{_LICENCE}(?<= bsd|clause|licen[sc]e)"),
-    ("bsd-2-notice", rf"{_UNDER}(?:bsd 2|2|two|simplified)(?: clause)?(?: bsd)?{_LICENCE}(?<= bsd|clause|licen[sc]e)"),
+    ("bsd-3-notice", rf"{_UNDER}(?:(?:3|three|new|modified)(?: clause)? bsd|bsd (?:3|three|new|modified)(?: clause)?|(?:3|three) clause){_LICENCE}"),
+    ("bsd-2-notice", rf"{_UNDER}(?:(?:2|two|simplified)(?: clause)? bsd|bsd (?:2|two|simplified)(?: clause)?|(?:2|two) clause){_LICENCE}"),
     ("isc-notice", rf"{_UNDER}isc{_LICENCE}"),
     ("mpl-2-notice", rf"{_UNDER}(?:mozilla public licen[sc]e|mpl)(?: version)? ?v? ?2(?: 0)?"),
     ("epl-2-notice", rf"{_UNDER}(?:eclipse public licen[sc]e|epl)(?: version)? ?v? ?2(?: 0)?"),
@@ -117,6 +129,7 @@ RULES = (
 )
 # Further licences that a notice alone states.
 NOTICES = (
+    *((name, (f"{name.lower().replace('.', '-')}-title",)) for name, _ in TITLES),
     *((f"{key.upper()}-{version}-{kind}", (f"{key}-{version.removesuffix('.0').replace('.', '-')}{part}-notice",))
       for key, _, versions in _GNU for version in versions for part, kind in (("-later", "or-later"), ("", "only"))),
     ("BSD-3-Clause", ("bsd-3-notice",)), ("BSD-2-Clause", ("bsd-2-notice",)), ("ISC", ("isc-notice",)),

@@ -121,7 +121,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Fixed kinds come first (email, ip, card, phone), then learnt identifiers
     (id), each by place; places are in code points, the end is exclusive. Null
-    texts have none; repeated rows of a document are returned once.
+    texts have none; a repeated row of a document is returned again.
     """
     spans = settle(fixed_spans(documents), "personal-data")
     learnt = (spans.select("doc_id", F.explode("others").alias("span")).withColumn("value", F.col("span.value"))

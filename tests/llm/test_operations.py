@@ -260,6 +260,12 @@ def test_licences_in_running_text_and_comments(spark):
         "made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
         "The data is published under CC0 1.0.": ["CC0-1.0"],
         "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "The song was released under a new license.": [],
+        "It is offered under a modified licence and available under the new license terms.": [],
+        "Available under the new BSD license.": ["BSD-3-Clause"],
+        "MIT License\n\nCopyright (c) 2020 Some One": ["MIT"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": ["GPL-3.0-only"],
+        "                                 Apache License\n                           Version 2.0, January 2004": ["Apache-2.0"],
         "Use it as the BSD people do; available under the 3-Clause BSD License.": ["BSD-3-Clause"],
     }
     found = _by_id(scan_licences(spark.createDataFrame(list(enumerate(stated)), "doc_id long, text string")), "licences")
