@@ -41,8 +41,8 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count characters anew."""
-    spans = find_personal_data(documents).filter(F.size("spans") > 0).select("doc_id", F.col("spans").alias("personal_data"))
+    """Replace personal data by its kind, and count characters anew; a repeated row stays one."""
+    spans = find_personal_data(documents).filter(F.size("spans") > 0).select("doc_id", F.col("spans").alias("personal_data")).dropDuplicates(["doc_id"])
     masked = documents.join(spans, "doc_id", "left").withColumn(
         "text", F.when(F.col("personal_data").isNull(), F.col("text")).otherwise(mask("text", "personal_data")))
     if "n_chars" in documents.columns:
