@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +30,13 @@ from ..operators.model_io import SentimentModel, coef_column, load_saved_model
 from ..operators.neighbors import approx_neighbors, exact_neighbors
 from ..operators.ordering import with_global_index
 from ..operators.smote import smote
+from ..operators.stages import LogisticClassifier, TextCleaner, TfIdf, named_stages
 from ..operators.split import stratified_split
 from ..session import scratch_path, stored
 from ..sources import json_docs as J
 from ..sources.tables import read_table
 from .json_jobs import dump_lines
+from .message_jobs import filter_valid_messages
 
 SEED = 42
 REPORT_COLUMNS = ["label", "support", "precision", "recall", "f1"]
@@ -183,6 +186,22 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.concat_tables(parts))
 
 
+def chain_model_stages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit cleaner, TF-IDF and classifier as one chain on all usable reviews, save it, and predict topic messages.
+
+    The chain is saved to ``path``, by default below the checkpoint folder, and
+    the loaded copy gives every valid message's probabilities and label.
+    """
+    stop = load_stop_words(read_table(spark, data_dir, "stop_words"))
+    chain = Pipeline(stages=[TextCleaner(), TfIdf(stopWords=stop), LogisticClassifier()]).fit(_labelled_reviews(spark, data_dir))
+    path = path or scratch_path(spark, "model-chain")
+    chain.write().overwrite().save(path)
+    found = PipelineModel.load(path).transform(filter_valid_messages(spark, data_dir))
+    labels = named_stages(chain)["LogisticClassifierModel"].getOrDefault("labels")
+    shares = [F.get("probability", labels.index(label)) if label in labels else F.lit(0.0) for label in sorted(LABELS)]
+    return found.select("partition", "offset", *(share.alias(f"p_{label.lower()}") for share, label in zip(shares, sorted(LABELS))), "prediction")
+
+
 def _pairs(labels: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(labels) for b in labels[i + 1:]]
 
