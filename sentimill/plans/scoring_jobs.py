@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import label_sentiment
 from ..operators import metrics
 from ..operators.calibration import class_probabilities
-from ..operators.model_io import SentimentModel, load_saved_model
+from ..operators.features import tfidf_long_form
+from ..operators.model_io import SentimentModel, coef_column, load_saved_model
 from ..operators.scoring import score_by_join, with_scores, needs_join_plan
 from ..session import scratch_path
 from ..sources.tables import read_table
@@ -54,6 +55,29 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.report_summary(confusion_matrix(spark, data_dir))
 
 
+def explain_wrong_predictions(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Which words mislead the saved model: per true and predicted label, the ``top`` terms by their push.
+
+    In a wrongly predicted review, a term pushes by its TF-IDF weight times the
+    difference of its coefficients for the predicted and the true label. Pushes
+    are added up over the reviews, and only sums above 0 are listed.
+    """
+    model = load_saved_model(spark, data_dir)
+    reviews = read_table(spark, data_dir, "product_reviews").select("review_id", "reviewText", label_sentiment("overall").alias("label"))
+    wrong = score_reviews(spark, reviews, model).where(F.col("label") != F.col("prediction")).select(
+        F.struct("review_id", "label", F.col("prediction").alias("predicted")).alias("review"), model.tokens("reviewText").alias("tokens"))
+
+    def coefficient(label: str) -> Column:
+        return F.coalesce(*[F.when(F.col(f"review.{label}") == known, F.col(coef_column(known))) for known in model.labels])
+
+    pushes = (tfidf_long_form(spark, wrong, "review", model.terms).join(model.terms, "term")
+              .groupBy("review.label", "review.predicted", "term")
+              .agg(F.sum(F.col("weight") * (coefficient("predicted") - coefficient("label"))).alias("push"), F.count("*").alias("reviews")))
+    order = Window.partitionBy("label", "predicted").orderBy(F.round("push", 9).desc(), "term")
+    return (pushes.where("push > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("label", "predicted", "rank", "term", "push", "reviews"))
+
+
 def model_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Save the stored model to a folder, load it in a fresh session, score every review.
 

@@ -20,6 +20,6 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["clean_text", "tokenize", "remove_stop_words", "fit_vocabulary",
                                   "fit_tfidf_features", "score_reviews_batch", "results_table",
-                                  "upsert_scored_results", "export_csv", "quarantine_training_reviews"])
+                                  "upsert_scored_results", "export_csv", "explain_wrong_predictions", "quarantine_training_reviews"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
