@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.labels import LABELS, label_sentiment as sentiment_of
 from ..operators import features as feat
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..sources.tables import read_table
 
 
@@ -128,7 +128,7 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit vocabulary and idf on all reviews, then their unit TF-IDF vectors, long form."""
     docs = reviews_with_tokens(spark, data_dir)
-    idf = feat.fit_idf(docs)
+    idf = stored(feat.fit_idf(docs), "idf")
     return feat.tfidf_long_form(spark, docs, "review_id", idf)
 
 
