@@ -24,10 +24,10 @@ REJECT_REASONS = ("null_value", "not_object", "no_asin", "no_text")
 DEFAULT_CLOCK = dt.datetime(2026, 6, 30, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """(partition, offset, asin, reviewText) of each message plus the decode flags."""
+def decode(messages: DataFrame, *keep: str) -> DataFrame:
+    """(partition, offset, asin, reviewText) of each message plus the decode flags, and the columns to keep."""
     d = decode_message("value")
-    return messages.select("topic", "partition", "offset",
+    return messages.select("topic", "partition", "offset", *keep,
                            F.col("value").isNull().alias("_null_value"),
                            d["is_object"].alias("_is_object"),
                            d["asin"].alias("asin"), d["reviewText"].alias("reviewText"))

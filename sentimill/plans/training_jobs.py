@@ -10,6 +10,7 @@ one model (SMOTE is a training step only and is not part of it).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.labels import LABELS, label_sentiment
@@ -31,7 +32,7 @@ from ..operators.neighbors import approx_neighbors, exact_neighbors
 from ..operators.ordering import with_global_index
 from ..operators.smote import smote
 from ..operators.stages import LogisticClassifier, TextCleaner, TfIdf, named_stages
-from ..operators.split import stratified_split
+from ..operators.split import stratified_folds, stratified_split
 from ..session import scratch_path, stored
 from ..sources import json_docs as J
 from ..sources.tables import read_table
@@ -71,6 +72,12 @@ def prepare(spark: SparkSession, rows: DataFrame, stop_words: list[str], seed: i
     else:
         tokens = tokens.persist()
         train_tokens = test_tokens = tokens
+    return prepare_on(spark, train_tokens, test_tokens, stop_words, seed, resample, approximate_neighbors)
+
+
+def prepare_on(spark: SparkSession, train_tokens: DataFrame, test_tokens: DataFrame, stop_words: list[str],
+               seed: int = SEED, resample: bool = True, approximate_neighbors: bool = False) -> Prepared:
+    """As ``prepare``, for rows (id, label, tokens) that are already split."""
     idf = feat.fit_idf(train_tokens)
     vocab = feat.collect_term_table(idf)
     vec = feat.TermVectorizer(spark, vocab)
@@ -96,9 +103,9 @@ def _with_y(df: DataFrame, labels: list[str]) -> DataFrame:
     return df.withColumn("y", y)
 
 
-def fit_logistic_model(spark: SparkSession, prep: Prepared) -> tuple[SentimentModel, FitReport]:
+def fit_logistic_model(spark: SparkSession, prep: Prepared, c: float = 1.0) -> tuple[SentimentModel, FitReport]:
     coef, intercepts, report = fit_logistic(spark, _with_y(prep.train, prep.labels), prep.vocab.terms,
-                                            len(prep.labels))
+                                            len(prep.labels), c)
     columns = {coef_column(label): coef[k] for k, label in enumerate(prep.labels)}
     terms = spark.createDataFrame(pa.table({"term": prep.vocab.terms, "idf": prep.vocab.idf, **columns}))
     model = SentimentModel(prep.labels, [float(b) for b in intercepts], prep.stop_words, terms)
@@ -142,6 +149,38 @@ def train_review_classifier(spark: SparkSession, data_dir: str, model_path: str
     return train_and_report(spark, _labelled_reviews(spark, data_dir), stop, model_path)
 
 
+def tune_review_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                           strengths: Sequence[float] = (0.1, 1.0, 10.0), folds: int = 3, seed: int = SEED) -> DataFrame:
+    """Choose C by cross-validation, train the model with it on all usable reviews, and save it.
+
+    Every setting meets the same folds; vocabulary, weights and added rows come
+    from a fold's training rows alone. Returns each setting's mean accuracy and
+    macro F1; the highest F1 is chosen, of equal ones the smallest C.
+    """
+    stop = load_stop_words(read_table(spark, data_dir, "stop_words"))
+    rows = _labelled_reviews(spark, data_dir).select("id", "label", feature_tokens("reviewText", stop).alias("tokens"))
+    dealt = stored(stratified_folds(rows, "id", "label", folds, seed), "folds")
+    results = {c: [] for c in strengths}
+    for fold in range(folds):
+        prep = prepare_on(spark, dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold), stop, seed)
+
+        def quality(c: float) -> Row:
+            model, _ = fit_logistic_model(spark, prep, c)
+            return metrics.report_summary(metrics.confusion_matrix(model_predictions(spark, model, prep)).persist()).first()
+
+        # A fit is many short jobs, so the settings share the executors well.
+        with ThreadPoolExecutor(max_workers=len(strengths)) as pool:
+            for c, found in zip(strengths, pool.map(quality, strengths)):
+                results[c].append(found)
+    means = {c: (sum(r.support for r in found), float(np.mean([r.accuracy for r in found])), float(np.mean([r.macro_f1 for r in found])))
+             for c, found in results.items()}
+    chosen = min(strengths, key=lambda c: (-means[c][2], c))
+    model, _ = fit_logistic_model(spark, prepare_on(spark, dealt, dealt, stop, seed), chosen)
+    model.save(spark, model_path or scratch_path(spark, "tuned-sentiment-model"))
+    return spark.createDataFrame([(float(c), *means[c], c == chosen) for c in strengths],
+                                 "c double, reviews long, accuracy double, macro_f1 double, chosen boolean")
+
+
 def train_from_json_dump(spark: SparkSession, data_dir: str, model_path: str | None = None, files: str | None = None,
                          rejected_path: str | None = None) -> DataFrame:
     """Train and save the model straight from JSON-lines dumps: the stored table's, or those on disk at ``files``.

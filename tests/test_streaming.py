@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sentimill.plans import message_jobs, page_jobs, result_jobs
 from sentimill.sources.topic import MESSAGE_SCHEMA
-from sentimill.streaming import copies, jobs
+from sentimill.streaming import copies, jobs, trend
 from sentimill.streaming.sinks import BatchStore
 from tests.helpers import assert_rows_equal
 
@@ -134,3 +134,35 @@ def test_console_shows_every_micro_batch(spark, sf001, capsys):
     jobs.fan_out_scored_stream(spark, sf001)
     shown = capsys.readouterr().out
     assert "Batch: 0" in shown and "processingTime" in shown and "only showing top 20 rows" in shown
+
+
+def test_monthly_trend_ignores_order_batches_and_failures(spark, split_archive, tmp_path):
+    store = FailsOnce(str(tmp_path / "months"))
+    found = trend.product_sentiment_trend(spark, split_archive, store=store, max_files_per_trigger=1).collect()
+    assert store.failed and len(list((tmp_path / "months").glob("batch_id=*"))) == 5
+    archive = spark.read.parquet(f"{split_archive}/review_messages.parquet")
+    written = {(r["partition"], r["offset"]): r["month"] for r in archive.select(
+        "partition", "offset", F.date_format("timestamp", "yyyy-MM-01").alias("month")).collect()}
+    months = {}
+    for row in message_jobs.scored_messages(spark, split_archive).collect():
+        months.setdefault(row["asin"], {}).setdefault(written[row["partition"], row["offset"]], []).append(row["prediction"])
+    expected = []
+    for asin, by_month in months.items():
+        before = None
+        for month, labels in sorted(by_month.items()):
+            share = labels.count("Positive") / len(labels)
+            expected.append((asin, dt.date.fromisoformat(month), len(labels), share, labels.count("Negative") / len(labels),
+                             None if before is None else share - before))
+            before = share
+    assert_rows_equal([tuple(row) for row in found], expected)
+
+
+def test_months_are_those_of_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = spark.createDataFrame([(1_735_689_600,), (1_735_689_599,), (-1,)], "s long")
+        found = seconds.select(trend.utc_month(F.timestamp_seconds("s")).alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [row["m"] for row in found] == [dt.date(2025, 1, 1), dt.date(2024, 12, 1), dt.date(1969, 12, 1)]

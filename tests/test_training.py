@@ -4,6 +4,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sentimill.operators.linear_models import fit_linear_svm, fit_logistic, lbfgs
+from sentimill.operators.model_io import SentimentModel
+from sentimill.operators.split import stratified_folds
+from sentimill.plans import training_jobs
 
 
 def test_lbfgs_on_a_quadratic():
@@ -72,7 +75,6 @@ def test_svm_fit_is_the_optimum(spark):
 
 
 def test_out_of_fold_probabilities(spark, small):
-    from sentimill.plans import training_jobs
     rows = training_jobs.calibrate_svm(spark, small, folds=2).collect()
     assert len({r.review_id for r in rows}) == len(rows) > 0
     assert all(abs(r.p_negative + r.p_neutral + r.p_positive - 1) < 1e-9 for r in rows)
@@ -81,15 +83,34 @@ def test_out_of_fold_probabilities(spark, small):
 
 
 def test_candidates_share_one_hold_out(spark, small):
-    from sentimill.plans import training_jobs
     rows = {r.model: r for r in training_jobs.compare_candidate_models(spark, small).collect()}
     assert set(rows) == {"logistic", "linear_svm", "saved"}
     assert len({r.support for r in rows.values()}) == 1
     assert all(abs(r.accuracy - r.weighted_recall) < 1e-9 for r in rows.values())
 
 
+def test_folds_share_every_label_evenly(spark):
+    rows = spark.range(100).select("id", F.when(F.col("id") < 7, "few").when(F.col("id") < 30, "some").otherwise("many").alias("label"))
+    dealt = [tuple(r) for r in stratified_folds(rows, "id", "label", 3).select("id", "label", "fold").collect()]
+    assert sorted(r[0] for r in dealt) == list(range(100))
+    for label in ("few", "some", "many"):
+        sizes = [sum(r[1:] == (label, fold) for r in dealt) for fold in range(3)]
+        assert max(sizes) - min(sizes) <= 1
+    again = stratified_folds(rows.repartition(7), "id", "label", 3).select("id", "label", "fold").collect()
+    assert sorted(map(tuple, again)) == sorted(dealt)
+
+
+def test_tuning_chooses_one_strength_and_saves_its_model(spark, small, tmp_path):
+    path = str(tmp_path / "model")
+    rows = training_jobs.tune_review_classifier(spark, small, path).collect()
+    reviews = training_jobs.usable(spark.read.parquet(f"{small}/product_reviews.parquet")).count()
+    assert [(r.c, r.reviews) for r in rows] == [(0.1, reviews), (1.0, reviews), (10.0, reviews)]
+    assert [r.chosen for r in rows].count(True) == 1
+    assert max(rows, key=lambda r: (r.macro_f1, -r.c)).chosen
+    assert SentimentModel.load(spark, path).terms.count() > 0
+
+
 def test_trained_model_beats_the_majority_baseline(spark, sf001):
-    from sentimill.plans import training_jobs
     report = training_jobs.train_review_classifier(spark, sf001).collect()
     assert {r.label for r in report} == {"Negative", "Neutral", "Positive"}
     support = {r.label: r.support for r in report}
