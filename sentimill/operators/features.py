@@ -107,9 +107,14 @@ class TermTable:
         return len(self.terms)
 
 
-def collect_term_table(table: DataFrame, coef_cols: list[str] | None = None,
-                       limit: int = MAX_BROADCAST_TERMS) -> TermTable:
-    """Pull (term, idf[, coefficients]) to the driver, bounded by ``limit`` rows."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of terms is small enough to be sent to every executor."""
+    return table.limit(MAX_BROADCAST_TERMS + 1).count() <= MAX_BROADCAST_TERMS
+
+
+def collect_term_table(table: DataFrame, coef_cols: list[str] | None = None) -> TermTable:
+    """Pull (term, idf[, coefficients]) to the driver, bounded by ``MAX_BROADCAST_TERMS`` rows."""
+    limit = MAX_BROADCAST_TERMS
     cols = ["term", "idf"] + list(coef_cols or [])
     rows = table.select(*cols).limit(limit + 1).collect()
     if len(rows) > limit:
@@ -239,8 +244,7 @@ def tfidf_by_join(counts: DataFrame, idf: DataFrame, id_col: str) -> DataFrame:
 def tfidf_long_form(spark: SparkSession, docs: DataFrame, id_col: str, idf: DataFrame,
                     tokens_col: str = "tokens") -> DataFrame:
     """(id, term, weight) unit TF-IDF rows, choosing the broadcast or shuffle plan by size."""
-    n_terms = idf.count()
-    if n_terms <= MAX_BROADCAST_TERMS:
+    if fits_broadcast(idf):
         vec = TermVectorizer(spark, collect_term_table(idf))
         with_vec = docs.select(F.col(id_col), vec.vectors(tokens_col).alias("_vec"))
         return vectors_long_form(with_vec, id_col, "_vec")

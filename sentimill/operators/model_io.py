@@ -18,7 +18,8 @@ stay until their owner removes them.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import feature_tokens, load_stop_words
 from ..session import path_exists
-from .features import MAX_BROADCAST_TERMS, TermTable, TermVectorizer, collect_term_table
+from .features import TermTable, TermVectorizer, collect_term_table, fits_broadcast
 
 TERMS, CLASSES, STOP_WORDS = "terms", "classes", "stop_words"
 VERSIONS = "versions"
@@ -45,6 +46,7 @@ class SentimentModel:
     intercepts: list[float]
     stop_words: list[str]
     terms: DataFrame  # term, idf, w_<label>...
+    _sent: TermVectorizer | None = field(default=None, init=False, repr=False, compare=False)
 
     @classmethod
     def from_tables(cls, model_terms: DataFrame, model_classes: DataFrame,
@@ -66,13 +68,20 @@ class SentimentModel:
         return feature_tokens(text, self.stop_words)
 
     def term_table(self) -> TermTable:
-        table = collect_term_table(self.terms, [coef_column(l) for l in self.labels],
-                                   limit=MAX_BROADCAST_TERMS)
+        table = collect_term_table(self.terms, [coef_column(l) for l in self.labels])
         table.intercepts = np.array(self.intercepts, dtype=np.float64)
         return table
 
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        """Whether the model may be sent to every executor."""
+        return fits_broadcast(self.terms)
+
     def vectorizer(self, spark: SparkSession) -> TermVectorizer:
-        return TermVectorizer(spark, self.term_table())
+        """The broadcast model; sent once, however many micro-batches it scores."""
+        if self._sent is None:
+            self._sent = TermVectorizer(spark, self.term_table())
+        return self._sent
 
     def prediction_of(self, scores: Column) -> Column:
         """Label with the highest score; ties go to the alphabetically first label."""

@@ -2,62 +2,57 @@
 
 score(class) = intercept(class) + sum over terms of weight(term) * coef(class, term),
 where the weights are the text's unit-length TF-IDF vector over the model's
-vocabulary. The default plan broadcasts the (size-checked) model and scores
-each Arrow batch in place: no shuffle, text never moves. ``score_by_join``
-is the plan for models too large to broadcast.
+vocabulary. A model within the broadcast bound is sent to the executors once and
+scores each Arrow batch in place: no shuffle, text never moves. A larger one
+stays a table that the terms of each distinct text are joined with. Both ways
+serve tables and micro-batches alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .features import MAX_BROADCAST_TERMS, review_terms
+from .features import review_terms
 from .model_io import SentimentModel, coef_column
 
 
-def with_scores(spark: SparkSession, df: DataFrame, text_col: str, model: SentimentModel,
-                scores_col: str = "scores", prediction_col: str = "prediction") -> DataFrame:
-    """Append class scores and the predicted label for ``text_col`` (null text = empty)."""
-    vec = model.vectorizer(spark)
-    tokens = model.tokens(F.coalesce(F.col(text_col), F.lit("")))
-    scored = df.withColumn(scores_col, vec.scores(tokens))
-    return scored.withColumn(prediction_col, model.prediction_of(F.col(scores_col)))
+def with_scores(df: DataFrame, model: SentimentModel, text_col: str = "reviewText") -> DataFrame:
+    """Append class ``scores`` and the label ``prediction`` of a text column (null text = empty)."""
+    return score_tokens(df, model.tokens(F.coalesce(F.col(text_col), F.lit(""))), model)
 
 
-def predict_column(spark: SparkSession, text: Column, model: SentimentModel) -> Column:
-    """Predicted label of a text column as one expression."""
-    vec = model.vectorizer(spark)
-    return model.prediction_of(vec.scores(model.tokens(F.coalesce(text, F.lit("")))))
+def with_prediction(df: DataFrame, model: SentimentModel, text_col: str = "reviewText") -> DataFrame:
+    """Append the label ``prediction`` of a text column."""
+    return with_scores(df, model, text_col).drop("scores")
 
 
-def guarded_prediction(spark: SparkSession, text: Column, model: SentimentModel) -> Column:
-    """Empty text gets the empty prediction; any other text the model's label."""
-    return F.when(text != F.lit(""), predict_column(spark, text, model)).otherwise(F.lit(""))
+def with_guarded_prediction(df: DataFrame, model: SentimentModel, text_col: str = "reviewText") -> DataFrame:
+    """As ``with_prediction``, but empty text gets the empty prediction."""
+    return with_prediction(df, model, text_col).withColumn(
+        "prediction", F.when(F.col(text_col) != F.lit(""), F.col("prediction")).otherwise(F.lit("")))
 
 
-def score_by_join(df: DataFrame, id_col: str, text_col: str, model: SentimentModel) -> DataFrame:
-    """Relational scoring for models above the broadcast bound.
+def score_tokens(df: DataFrame, tokens: Column, model: SentimentModel) -> DataFrame:
+    """Append ``scores`` and ``prediction`` for rows whose tokens are already there."""
+    if model.fits_broadcast:
+        scored = df.withColumn("scores", model.vectorizer(df.sparkSession).scores(tokens))
+    else:
+        scored = _scores_by_join(df, tokens, model)
+    return scored.withColumn("prediction", model.prediction_of(F.col("scores")))
 
-    Term counts are exploded per row, joined to the model on term (shuffle;
-    adaptive execution splits hot terms), weighted and normalised per row, and
-    summed into per-class scores that are joined back on the row id.
+
+def _scores_by_join(df: DataFrame, tokens: Column, model: SentimentModel) -> DataFrame:
+    """Scores from a model that stays a table.
+
+    Rows of equal tokens share a digest, so they are scored once and need no key
+    of their own. Adaptive execution splits frequent terms and texts.
     """
-    labels = model.labels
-    docs = df.select(id_col, model.tokens(F.coalesce(F.col(text_col), F.lit(""))).alias("tokens"))
-    counts = review_terms(docs, id_col)
-    raw = (counts.join(model.terms, "term")
-                 .withColumn("_raw", F.col("n") * F.col("idf")))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(id_col)))
-    weighted = raw.withColumn("_w", F.col("_raw") / norm)
-    sums = weighted.groupBy(id_col).agg(
-        *[F.sum(F.col("_w") * F.col(coef_column(l))).alias(f"_s{k}") for k, l in enumerate(labels)])
-    scores = F.array(*[F.lit(b) + F.coalesce(F.col(f"_s{k}"), F.lit(0.0))
-                       for k, b in enumerate(model.intercepts)])
-    out = df.join(sums, id_col, "left").withColumn("scores", scores)
-    return out.drop(*[f"_s{k}" for k in range(len(labels))]) \
-              .withColumn("prediction", model.prediction_of(F.col("scores")))
-
-
-def needs_join_plan(model: SentimentModel) -> bool:
-    return model.terms.limit(MAX_BROADCAST_TERMS + 1).count() > MAX_BROADCAST_TERMS
+    keyed = df.withColumn("_tokens", tokens).withColumn("_digest", F.sha2(F.array_join("_tokens", " "), 256))
+    texts = keyed.groupBy("_digest").agg(F.first("_tokens").alias("_tokens"))
+    found = review_terms(texts, "_digest", "_tokens").join(model.terms, "term").withColumn("_raw", F.col("n") * F.col("idf"))
+    length = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")))
+    sums = found.groupBy("_digest").agg(F.array(*[F.sum(F.col("_raw") * F.col(coef_column(label))) / length
+                                                  for label in model.labels]).alias("_sums"))
+    scores = [F.lit(b) + F.coalesce(F.get("_sums", k), F.lit(0.0)) for k, b in enumerate(model.intercepts)]
+    return keyed.join(sums, "_digest", "left").withColumn("scores", F.array(*scores)).drop("_digest", "_tokens", "_sums")

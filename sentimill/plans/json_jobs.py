@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.model_io import load_saved_model
-from ..operators.scoring import predict_column
+from ..operators.scoring import with_prediction
 from ..session import scratch_path
 from ..sources import json_docs as J
 from ..sources.tables import read_table
@@ -75,8 +75,7 @@ def score_replay_file(spark: SparkSession, data_dir: str, files: str | None = No
         "file_name", "position",
         F.coalesce("asin", F.lit("")).alias("asin"), F.coalesce("reviewText", F.lit("")).alias("reviewText"))
     kept = rows.where((F.col("asin") != "") & (F.col("reviewText") != ""))
-    return kept.select("file_name", "position", "asin", "reviewText",
-                       predict_column(spark, F.col("reviewText"), model).alias("prediction"))
+    return with_prediction(kept, model)
 
 
 def score_dump_records(spark: SparkSession, data_dir: str, files: str | None = None,
@@ -90,5 +89,4 @@ def score_dump_records(spark: SparkSession, data_dir: str, files: str | None = N
     model = load_saved_model(spark, data_dir)
     parsed = J.parse_dump_lines(dump_lines(spark, data_dir, files))
     parsed.where(~F.col("is_valid")).select("file_name", "line_no").write.parquet(quarantine_path or scratch_path(spark, "bad-dump-lines"))
-    return parsed.where("is_valid").select("file_name", "line_no", "asin", "reviewText", "overall",
-                                           predict_column(spark, F.col("reviewText"), model).alias("prediction"))
+    return with_prediction(parsed.where("is_valid").select("file_name", "line_no", "asin", "reviewText", "overall"), model)

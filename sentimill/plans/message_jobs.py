@@ -16,7 +16,7 @@ from ..functions.messages import decode_message, encode_json, product_key
 from ..functions.labels import LABELS
 from ..operators.custom_model import TextModel, TokenModel, add_labels
 from ..operators.model_io import load_saved_model
-from ..operators.scoring import guarded_prediction as guarded, predict_column
+from ..operators.scoring import with_guarded_prediction, with_prediction
 from ..sources.tables import read_table
 from ..sources.topic import distinct_messages, publish
 
@@ -81,17 +81,13 @@ def stamp_processing_time(spark: SparkSession, data_dir: str,
 def guarded_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded message with a prediction; empty text gets the empty prediction."""
     model = load_saved_model(spark, data_dir)
-    return _decoded(spark, data_dir).select(
-        "partition", "offset", "asin", "reviewText",
-        guarded(spark, F.col("reviewText"), model).alias("prediction"))
+    return with_guarded_prediction(decode_messages(spark, data_dir), model)
 
 
 def scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages with the saved model's prediction (the stream's rows, batch form)."""
     model = load_saved_model(spark, data_dir)
-    return valid(_decoded(spark, data_dir)).select(
-        "partition", "offset", "asin", "reviewText",
-        predict_column(spark, F.col("reviewText"), model).alias("prediction"))
+    return with_prediction(filter_valid_messages(spark, data_dir), model)
 
 
 def sentiment_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import encode_json, product_key
 from ..operators.model_io import load_saved_model
-from ..operators.scoring import predict_column
+from ..operators.scoring import with_prediction
 from ..sources.pages import extract_pages
 from ..sources.tables import read_table
 from ..sources.topic import publish
@@ -74,5 +74,4 @@ def score_page_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_saved_model(spark, data_dir)
     rows = flatten_reviews(spark, data_dir).where(
         (F.col("asin") != F.lit("")) & F.col("reviewText").isNotNull() & (F.col("reviewText") != F.lit("")))
-    return rows.select("page_id", "review_index", "asin", "reviewText",
-                       predict_column(spark, F.col("reviewText"), model).alias("prediction"))
+    return with_prediction(rows.select("page_id", "review_index", "asin", "reviewText"), model)

@@ -10,24 +10,16 @@ from ..operators import metrics
 from ..operators.calibration import class_probabilities
 from ..operators.features import tfidf_long_form
 from ..operators.model_io import SentimentModel, coef_column, load_saved_model
-from ..operators.scoring import score_by_join, with_scores, needs_join_plan
+from ..operators.scoring import with_scores
 from ..session import scratch_path
 from ..sources.tables import read_table
 
 
-def score_reviews(spark: SparkSession, reviews: DataFrame, model: SentimentModel,
-                  id_col: str = "review_id", text_col: str = "reviewText") -> DataFrame:
-    """Reviews with class scores and prediction, broadcast or join plan by model size."""
-    if needs_join_plan(model):
-        return score_by_join(reviews, id_col, text_col, model)
-    return with_scores(spark, reviews, text_col, model)
-
-
 def score_reviews_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review scored by the saved model, exactly as the stream scores messages."""
     model = load_saved_model(spark, data_dir)
     reviews = read_table(spark, data_dir, "product_reviews").select("review_id", "reviewText")
-    scored = score_reviews(spark, reviews, model)
+    scored = with_scores(reviews, model)
     names = [f"score_{l.lower()}" for l in model.labels]
     return scored.select("review_id", "prediction",
                          *[F.get("scores", k).alias(n) for k, n in enumerate(names)])
@@ -36,7 +28,7 @@ def score_reviews_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_saved_model(spark, data_dir)
     reviews = read_table(spark, data_dir, "product_reviews").select("review_id", "reviewText", "overall")
-    scored = score_reviews(spark, reviews, model)
+    scored = with_scores(reviews, model)
     return scored.select(label_sentiment("overall").alias("label"), F.col("prediction").alias("predicted"))
 
 
@@ -64,7 +56,7 @@ def explain_wrong_predictions(spark: SparkSession, data_dir: str, top: int = 20)
     """
     model = load_saved_model(spark, data_dir)
     reviews = read_table(spark, data_dir, "product_reviews").select("review_id", "reviewText", label_sentiment("overall").alias("label"))
-    wrong = score_reviews(spark, reviews, model).where(F.col("label") != F.col("prediction")).select(
+    wrong = with_scores(reviews, model).where(F.col("label") != F.col("prediction")).select(
         F.struct("review_id", "label", F.col("prediction").alias("predicted")).alias("review"), model.tokens("reviewText").alias("tokens"))
 
     def coefficient(label: str) -> Column:
@@ -89,7 +81,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     fresh = spark.newSession()
     loaded = SentimentModel.load(fresh, path)
     reviews = read_table(fresh, data_dir, "product_reviews").select("review_id", "reviewText")
-    return score_reviews(fresh, reviews, loaded).select("review_id", "prediction")
+    return with_scores(reviews, loaded).select("review_id", "prediction")
 
 
 def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +103,7 @@ def rescore_failed_results(spark: SparkSession, data_dir: str, path: str | None
     stored = spark.read.parquet(store) if store else read_table(spark, data_dir, "result_docs")
     failed = F.col("prediction") == F.lit("")
     columns = ["_id", "asin", "reviewText", "prediction", "processingTime"]
-    repaired = score_reviews(spark, stored.where(failed).select("_id", "asin", "reviewText", "processingTime"), model, "_id")
+    repaired = with_scores(stored.where(failed).select("_id", "asin", "reviewText", "processingTime"), model)
     whole = (stored.where(~failed).select(*columns, F.lit(False).alias("rescored"))
              .unionByName(repaired.select(*columns, F.lit(True).alias("rescored"))))
     path = path or scratch_path(spark, "repaired-results")

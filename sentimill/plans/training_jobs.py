@@ -30,6 +30,7 @@ from ..operators.linear_models import FitReport, fit_linear_svm, fit_logistic
 from ..operators.model_io import SentimentModel, coef_column, load_saved_model
 from ..operators.neighbors import approx_neighbors, exact_neighbors
 from ..operators.ordering import with_global_index
+from ..operators.scoring import score_tokens
 from ..operators.smote import smote
 from ..operators.stages import LogisticClassifier, TextCleaner, TfIdf, named_stages
 from ..operators.split import stratified_folds, stratified_split
@@ -112,19 +113,18 @@ def fit_logistic_model(spark: SparkSession, prep: Prepared, c: float = 1.0) -> t
     return model, report
 
 
-def model_predictions(spark: SparkSession, model: SentimentModel, prep: Prepared) -> DataFrame:
+def model_predictions(model: SentimentModel, prep: Prepared) -> DataFrame:
     """(label, predicted) of the hold-out rows."""
-    scores = prep.test.select("label", model.vectorizer(spark).scores("tokens").alias("scores"))
-    return scores.select("label", model.prediction_of(F.col("scores")).alias("predicted"))
+    return score_tokens(prep.test, F.col("tokens"), model).select("label", F.col("prediction").alias("predicted"))
 
 
 def _report(matrix: DataFrame) -> DataFrame:
     return metrics.class_report(matrix).select(*REPORT_COLUMNS)
 
 
-def holdout_report(spark: SparkSession, model: SentimentModel, prep: Prepared) -> DataFrame:
+def holdout_report(model: SentimentModel, prep: Prepared) -> DataFrame:
     """Per-label support, precision, recall and F1 of the model on the hold-out rows."""
-    return _report(metrics.confusion_matrix(model_predictions(spark, model, prep)))
+    return _report(metrics.confusion_matrix(model_predictions(model, prep)))
 
 
 def _labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def train_and_report(spark: SparkSession, rows: DataFrame, stop_words: list[str]
     print(f"logistic regression: converged={fit.converged} iterations={fit.iterations} "
           f"objective={fit.objective:.6f} max|grad|={fit.grad_norm:.2e}", flush=True)
     model.save(spark, model_path or scratch_path(spark, "trained-sentiment-model"))
-    return holdout_report(spark, model, prep)
+    return holdout_report(model, prep)
 
 
 def train_review_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -166,7 +166,7 @@ def tune_review_classifier(spark: SparkSession, data_dir: str, model_path: str |
 
         def quality(c: float) -> Row:
             model, _ = fit_logistic_model(spark, prep, c)
-            return metrics.report_summary(metrics.confusion_matrix(model_predictions(spark, model, prep)).persist()).first()
+            return metrics.report_summary(metrics.confusion_matrix(model_predictions(model, prep)).persist()).first()
 
         # A fit is many short jobs, so the settings share the executors well.
         with ThreadPoolExecutor(max_workers=len(strengths)) as pool:
@@ -306,7 +306,7 @@ def train_candidates(spark: SparkSession, data_dir: str) -> Candidates:
     svm = fit_svm_pairs(spark, prep.train, prep.vocab, prep.labels)
     margins = prep.test.select("label", feat.TermVectorizer(spark, svm).scores("tokens").alias("scores"))
     return Candidates(prep, {
-        "logistic": metrics.confusion_matrix(model_predictions(spark, model, prep)),
+        "logistic": metrics.confusion_matrix(model_predictions(model, prep)),
         "linear_svm": metrics.confusion_matrix(svm_votes(margins, _pairs(prep.labels), prep.labels)),
     })
 
@@ -329,7 +329,7 @@ def evaluate_review_classifiers(spark: SparkSession, data_dir: str) -> DataFrame
 def compare_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and averages of two newly trained models and the saved one on the same hold-out reviews."""
     found = train_candidates(spark, data_dir)
-    saved = model_predictions(spark, load_saved_model(spark, data_dir), found.prepared)
+    saved = model_predictions(load_saved_model(spark, data_dir), found.prepared)
     matrices = found.matrices | {"saved": metrics.confusion_matrix(saved)}
     return _by_model({name: metrics.report_summary(matrix) for name, matrix in matrices.items()})
 

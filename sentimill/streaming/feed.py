@@ -57,7 +57,7 @@ def feed_and_score_reviews(spark: SparkSession, data_dir: str, files: str | None
         spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(topic_path)
 
     ends = topic_ends(spark, spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path), f"{ckpt}/scorer")
-    handle = scoring_handler(spark, load_saved_model(spark, data_dir), store, console=False)
+    handle = scoring_handler(load_saved_model(spark, data_dir), store, console=False)
 
     def score(until_stopped: bool) -> StreamingQuery:
         topic = spark.readStream.schema(MESSAGE_SCHEMA).parquet(topic_path).where(F.col("topic") == TOPIC)

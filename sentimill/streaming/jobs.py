@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryException
 from ..functions.messages import encode_json
 from ..operators.model_io import SentimentModel, load_saved_model
 from ..operators.results import merge_table_rows, result_table_view, to_table_rows
-from ..operators.scoring import predict_column
+from ..operators.scoring import with_prediction
 from ..plans.message_jobs import decode, valid
 from ..plans.page_jobs import parsed_pages, review_messages_of
 from ..session import is_folder, path_exists, scratch_path
@@ -51,12 +51,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
     return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(data_dir)
 
 
-def score_messages(spark: SparkSession, messages: DataFrame, model: SentimentModel) -> DataFrame:
+def score_messages(messages: DataFrame, model: SentimentModel) -> DataFrame:
     """Decode, validate and score messages; processingTime is the micro-batch clock."""
-    return valid(decode(messages)).select(
-        "partition", "offset", "asin", "reviewText",
-        predict_column(spark, F.col("reviewText"), model).alias("prediction"),
-        F.current_timestamp().alias("processingTime"))
+    rows = valid(decode(messages)).select("partition", "offset", "asin", "reviewText")
+    return with_prediction(rows, model).withColumn("processingTime", F.current_timestamp())
 
 
 def topic_ends(spark: SparkSession, archive: DataFrame, checkpoint: str) -> dict[tuple[str, int], int]:
@@ -79,11 +77,10 @@ def sent_after(ends: dict[tuple[str, int], int]) -> Column:
     return ~functools.reduce(operator.or_, old, F.lit(False))
 
 
-def scoring_handler(spark: SparkSession, model: SentimentModel, store: BatchStore,
-                    console: bool) -> Callable[[DataFrame, int], None]:
+def scoring_handler(model: SentimentModel, store: BatchStore, console: bool) -> Callable[[DataFrame, int], None]:
     """Scores a micro-batch once and hands it to the store, and to the console if wanted."""
     deliver = fan_out(store.write, *([print_batch] if console else []))
-    return lambda batch, batch_id: deliver(score_messages(spark, batch, model), batch_id)
+    return lambda batch, batch_id: deliver(score_messages(batch, model), batch_id)
 
 
 def start_query(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -128,7 +125,7 @@ def score_review_stream(spark: SparkSession, data_dir: str, store_path: str | No
     """
     store = store or BatchStore(store_path or scratch_path(spark, "scored-reviews"))
     ckpt = checkpoint or scratch_path(spark, "scored-reviews-checkpoint")
-    handle = scoring_handler(spark, model or load_saved_model(spark, data_dir), store, console)
+    handle = scoring_handler(model or load_saved_model(spark, data_dir), store, console)
 
     def start() -> StreamingQuery:
         # A live topic delivers each offset once; only archives hold copies.

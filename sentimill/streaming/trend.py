@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.model_io import SentimentModel, load_saved_model
-from ..operators.scoring import predict_column
+from ..operators.scoring import with_prediction
 from ..plans.message_jobs import decode, valid
 from ..session import scratch_path
 from ..sources.topic import MESSAGE_SCHEMA
@@ -30,12 +30,10 @@ def utc_month(timestamp: Column) -> Column:
     return F.trunc(F.date_from_unix_date(day), "month")
 
 
-def monthly_counts(spark: SparkSession, messages: DataFrame, model: SentimentModel) -> DataFrame:
+def monthly_counts(messages: DataFrame, model: SentimentModel) -> DataFrame:
     """Valid messages per product and month: all, and those predicted Positive and Negative."""
-    scored = valid(decode(messages, "timestamp")).select(
-        "asin", utc_month(F.col("timestamp")).alias("month"),
-        predict_column(spark, F.col("reviewText"), model).alias("prediction"))
-    return scored.groupBy("asin", "month").agg(
+    rows = valid(decode(messages, "timestamp")).select("asin", "reviewText", utc_month(F.col("timestamp")).alias("month"))
+    return with_prediction(rows, model).groupBy("asin", "month").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == "Positive").alias("positive"),
         F.count_if(F.col("prediction") == "Negative").alias("negative"))
 
@@ -68,7 +66,7 @@ def product_sentiment_trend(spark: SparkSession, data_dir: str, store_path: str
 
     def start() -> StreamingQuery:
         messages = each_message_once(table_stream(spark, data_dir, "review_messages", MESSAGE_SCHEMA, max_files_per_trigger))
-        return start_query(messages, lambda batch, batch_id: store.write(monthly_counts(spark, batch, model), batch_id), ckpt, trigger)
+        return start_query(messages, lambda batch, batch_id: store.write(monthly_counts(batch, model), batch_id), ckpt, trigger)
 
     run_until_consumed(start)
     return read_trend(spark, store)
