@@ -1,13 +1,14 @@
 """Benchmark decontamination by winnowed fingerprints.
 
-Of every run of nine five-word hashes the least is a fingerprint, so any span
-of thirteen words that two texts share holds a fingerprint common to both.
-Fingerprints of documents and benchmark items are joined, and each match is
-extended word by word to both sides to see how far the texts agree.
+The fingerprint of thirteen consecutive words is the least hash of the nine
+five-word runs in them, so texts that share the thirteen words share it.
+Windows of documents and benchmark items are joined on their fingerprint and,
+to tell a true hit from a common phrase, on all their words. Neighbouring hits
+add up to the whole span that the texts share.
 
 A fixed-size bitmap of the benchmark's fingerprints goes to every task first.
-It keeps nearly all of the documents' fingerprints out of the join, and lets
-none that could match be lost.
+It keeps nearly all of the documents' windows out of the join, and lets none
+that could match be lost.
 """
 
 from __future__ import annotations
@@ -20,135 +21,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.llm.storage import settle, texts
-from sentimill.llm.tokens import NOT_ALPHANUMERIC, Words, local_minima, slices, windows
+from sentimill.llm.tokens import NOT_ALPHANUMERIC, Words, slices, sliding, windows
 
 SPAN = 13
 GRAM = 5
-REACH = SPAN - GRAM
 BITMAP_BITS = 1 << 23
 
-MARK = "struct<size:int, hash:long, at:int, before:array<long>, after:array<long>>"
-ITEM_MARKS = "item_id string, size int, hash long, before array<long>, after array<long>"
+KEY = ["size", "fingerprint", "hash"]
+KEY_SCHEMA = "size int, fingerprint long, hash long"
 
 
-def _fingerprints(words: Words) -> np.ndarray:
-    """The words at which a winnowed five-word fingerprint begins, and their hashes."""
-    grams, whole = windows(words.hashes, words.first, GRAM)
-    marked = local_minima(np.where(whole, grams, np.uint64(2**64 - 1)), REACH + 1) & whole
-    at = np.flatnonzero(marked)
-    return at, grams[at]
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of ``size`` words begins, its fingerprint, and the hash of all its words.
 
-
-def _context(words: Words, at: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to eight words on either side of each fingerprint, nearest first; padded at the text's ends."""
-    text = words.text_of_word[at]
-    steps = np.arange(REACH)
-    before, after = at[:, None] - 1 - steps, at[:, None] + GRAM + steps
-    pad = np.uint64(padding)
-    return (np.where(before >= words.first[text][:, None], words.hashes[np.maximum(before, 0)], pad),
-            np.where(after < words.first[text + 1][:, None], words.hashes[np.minimum(after, len(words.hashes) - 1)], pad))
+    Runs below SPAN words stand for short items; their hash is their fingerprint.
+    """
+    hashes, whole = windows(words.hashes, words.first, size)
+    least = hashes
+    if size == SPAN:
+        least = sliding(windows(words.hashes, words.first, GRAM)[0], SPAN - GRAM + 1, np.minimum)
+    at = np.flatnonzero(whole)
+    return at, least[at], hashes[at]
 
 
-def _lists(rows: np.ndarray, width: int) -> pa.ListArray:
-    flat = pa.array(np.ascontiguousarray(rows).reshape(-1).view(np.int64))
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * width), flat)
+def _key_columns(size: np.ndarray, least: np.ndarray, hashes: np.ndarray) -> list[pa.Array]:
+    return [pa.array(size.astype(np.int32)), pa.array(least.view(np.int64)), pa.array(hashes.view(np.int64))]
 
 
-def benchmark_marks(benchmark: DataFrame) -> DataFrame:
-    """Fingerprints of every item. One of fewer than SPAN words is itself a single mark."""
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """Every window of every item: SPAN words, or the whole of an item of fewer."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch.column("text"), NOT_ALPHANUMERIC, lower=True)
-            ids = batch.column("item_id")
-            at, hashes = _fingerprints(words)
-            text = words.text_of_word[at]
-            long = words.counts[text] >= SPAN
-            at, hashes, text = at[long], hashes[long], text[long]
-            before, after = _context(words, at, 1)
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(text)), pa.array(np.full(len(at), SPAN, np.int32)), pa.array(hashes.view(np.int64)),
-                 _lists(before, REACH), _lists(after, REACH)], names=["item_id", "size", "hash", "before", "after"])
-            for size in range(1, SPAN):
-                short = np.flatnonzero(words.counts == size)
-                if len(short):
-                    hashes = windows(words.hashes, words.first, size)[0][words.first[short]]
-                    none = _lists(np.zeros((len(short), 0), np.uint64), 0)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(short)), pa.array(np.full(len(short), size, np.int32)), pa.array(hashes.view(np.int64)),
-                         none, none], names=["item_id", "size", "hash", "before", "after"])
+            for size in range(1, SPAN + 1):
+                at, least, hashes = _windows(words, size)
+                text = words.text_of_word[at]
+                keep = (words.counts[text] == size) | (size == SPAN)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("item_id").take(pa.array(text[keep])),
+                     *_key_columns(np.full(keep.sum(), size), least[keep], hashes[keep])], names=["item_id", *KEY])
 
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    return items.mapInArrow(run, ITEM_MARKS)
+    return items.mapInArrow(run, f"item_id string, {KEY_SCHEMA}")
 
 
-def _bitmap(marks: DataFrame) -> np.ndarray:
-    """One bit per fingerprint hash; BITMAP_BITS bits, however many fingerprints there are."""
-    bit = F.pmod("hash", F.lit(BITMAP_BITS))
-    words = (marks.groupBy(F.shiftright(bit, 5).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {BITMAP_BITS}) % 32 as int))")).alias("bits")).collect())
+def _bitmap(items: DataFrame) -> np.ndarray:
+    """One bit per fingerprint; BITMAP_BITS bits, however many fingerprints there are."""
+    bit = F.pmod("fingerprint", F.lit(BITMAP_BITS))
+    words = (items.groupBy(F.shiftright(bit, 5).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(fingerprint, {BITMAP_BITS}) % 32 as int))")).alias("bits")).collect())
     bitmap = np.zeros(BITMAP_BITS // 32, np.uint32)
     for row in words:
         bitmap[row["word"]] = row["bits"]
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
 
 
-def document_marks(documents: DataFrame, bitmap: np.ndarray, sizes: list[int]) -> DataFrame:
-    """Per document: its number of words, and the marks that may occur in the benchmark.
+def document_windows(documents: DataFrame, bitmap: np.ndarray, sizes: list[int]) -> DataFrame:
+    """Per document: its number of words, and the windows that may occur in the benchmark.
 
-    ``sizes`` lists the lengths of the items with fewer than SPAN words.
+    ``sizes`` lists the window lengths that the benchmark has.
     """
     packed = np.packbits(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(packed).astype(bool)
-
-        def possible(hashes: np.ndarray) -> np.ndarray:
-            return known[hashes & np.uint64(BITMAP_BITS - 1)]
-
         for batch in slices(batches):
             words = Words(batch.column("text"), NOT_ALPHANUMERIC, lower=True)
-            at, hashes = _fingerprints(words)
-            keep = possible(hashes)
-            at, hashes = at[keep], hashes[keep]
-            before, after = _context(words, at, 0)
-            parts = [(np.full(len(at), SPAN, np.int32), hashes, at, before, after)]
+            parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
             for size in sizes:
-                runs, whole = windows(words.hashes, words.first, size)
-                at = np.flatnonzero(whole & possible(runs))
-                none = np.zeros((len(at), REACH), np.uint64)
-                parts.append((np.full(len(at), size, np.int32), runs[at], at, none, none))
-            size, hashes, at, before, after = map(np.concatenate, zip(*parts))
+                at, least, hashes = _windows(words, size)
+                keep = known[least & np.uint64(BITMAP_BITS - 1)]
+                parts.append((at[keep], np.full(keep.sum(), size), least[keep], hashes[keep]))
+            at, size, least, hashes = map(np.concatenate, zip(*parts))
             text = words.text_of_word[at]
             order = np.argsort(text, kind="stable")
-            marks = pa.StructArray.from_arrays(
-                [pa.array(size[order]), pa.array(hashes[order].view(np.int64)),
-                 pa.array((at - words.first[text])[order].astype(np.int32)),
-                 _lists(before[order], REACH), _lists(after[order], REACH)], names=["size", "hash", "at", "before", "after"])
+            found = pa.StructArray.from_arrays(
+                [pa.array((at - words.first[text])[order]), *_key_columns(size[order], least[order], hashes[order])], names=["at", *KEY])
             first = np.searchsorted(text[order], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words.counts), pa.ListArray.from_arrays(pa.array(first), marks)],
-                names=["doc_id", "n_words", "marks"])
-
-    return texts(documents).mapInArrow(run, f"doc_id long, n_words long, marks array<{MARK}>")
+                [batch.column("doc_id"), pa.array(words.counts), pa.ListArray.from_arrays(pa.array(first), found)],
+                names=["doc_id", "n_words", "windows"])
 
+    return texts(documents).mapInArrow(run, f"doc_id long, n_words long, windows array<struct<at: long, {KEY_SCHEMA}>>")
 
-def shared_spans(marked: DataFrame, items: DataFrame) -> DataFrame:
-    """Join marks on their fingerprints and extend each match to both sides.
-
-    Returns ``doc_id``, ``item_id`` and the words ``begin`` to ``end`` (exclusive)
-    that both hold, for matches of at least SPAN words or a whole shorter item.
-    """
-    def agreeing(side: str) -> F.Column:
-        differs = F.array_position(F.zip_with(f"m.{side}", f"i.{side}", lambda x, y: x == y), False)
-        return F.when(differs == 0, F.size(f"i.{side}")).otherwise(differs - 1).cast("int")
 
-    found = (marked.select("doc_id", F.explode("marks").alias("mark")).select("doc_id", "mark.*").alias("m")
-             .join(items.alias("i"), ["size", "hash"]))
-    spans = found.select(
-        "doc_id", "item_id", "size",
-        (F.col("at") - F.when(F.col("size") == SPAN, agreeing("before")).otherwise(0)).alias("begin"),
-        (F.col("at") + F.when(F.col("size") == SPAN, GRAM + agreeing("after")).otherwise(F.col("size"))).alias("end"))
-    return spans.filter("end - begin >= size").drop("size")
+def _covered(spans: str) -> F.Column:
+    """How many words lie in any of the spans (begin, end)."""
+    start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end"))
+    return F.aggregate(F.sort_array(spans), start, lambda seen, span: F.struct(
+        (seen["words"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["begin"], seen["end"]))).alias("words"),
+        F.greatest(span["end"], seen["end"]).alias("end")))["words"]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -164,16 +126,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words; repeated rows of a document share its result; an item without an id
     hits words but is not listed; an empty benchmark hits nothing.
     """
-    items = settle(benchmark_marks(benchmark), "benchmark-marks")
-    sizes = [row["size"] for row in items.select("size").distinct().collect() if row["size"] < SPAN]
-    marked = settle(document_marks(documents, _bitmap(items), sizes), "document-marks")
-    # A mark that repeats within an item, or in items of the same wording, matches once.
-    spans = shared_spans(marked.filter(F.size("marks") > 0), items.distinct())
-    hits = spans.groupBy("doc_id").agg(
-        F.collect_set(F.struct("begin", "end")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    hit_words = F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["begin"], s["end"] - 1)))))
-    hits = hits.select("doc_id", hit_words.cast("long").alias("n_hit"), "item_ids")
-    return (marked.select("doc_id", "n_words").join(hits, "doc_id", "left")
+    items = settle(benchmark_windows(benchmark), "benchmark-windows")
+    sizes = [row["size"] for row in items.select("size").distinct().collect()]
+    found = settle(document_windows(documents, _bitmap(items), sizes), "document-windows")
+    # One row per wording, so that a window meets its items once however many they are.
+    wordings = items.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    hits = (found.select("doc_id", F.explode("windows").alias("window")).select("doc_id", "window.*").join(wordings, KEY)
+            .groupBy("doc_id").agg(F.collect_set(F.struct(F.col("at").alias("begin"), (F.col("at") + F.col("size")).alias("end"))).alias("spans"),
+                                   F.collect_set("items").alias("items")))
+    hits = hits.select("doc_id", _covered("spans").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("item_ids"))
+    return (found.select("doc_id", "n_words").join(hits, "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
             .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids",

@@ -136,14 +136,6 @@ class Words:
         """The index of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def ends(self) -> np.ndarray:
-        """The byte just after each word."""
-        stops = self.inside.copy()
-        stops[:-1] &= ~self.inside[1:]
-        lasts = self.offsets[1:][self.offsets[1:] > 0] - 1
-        stops[lasts] = self.inside[lasts]
-        return np.flatnonzero(stops) + 1
-
 
 def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``size`` consecutive words that lies within one text.
@@ -170,19 +162,6 @@ def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def local_minima(values: np.ndarray, size: int) -> np.ndarray:
-    """Mark each value that is the least of some run of ``size`` values, ties included.
-
-    Every run holds a marked value, and equal runs are marked alike wherever
-    they stand, so two texts that share a run share its mark.
-    """
-    if len(values) < size:
-        return np.zeros(len(values), bool)
-    least = sliding(values, size, np.minimum)
-    edge = np.zeros(size - 1, values.dtype)
-    return values == sliding(np.concatenate([edge, least, edge]), size, np.maximum)
-
-
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the values of each text."""
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])

@@ -10,8 +10,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from sentimill.llm import passage_dedup, repeat_removal
+from sentimill.llm import decontamination, passage_dedup, repeat_removal
 from sentimill.llm.decontamination import find_contamination
 from sentimill.llm.licenses import RULES, SENTENCES, scan_licences
 from sentimill.llm.near_duplicates import near_duplicates
@@ -90,6 +91,18 @@ def test_contamination(spark, documents, rows, nothing):
     assert find_contamination(nothing, benchmark).collect() == []
 
 
+def test_a_phrase_that_all_texts_share_joins_nothing(spark):
+    phrase = "one made up phrase that every text here holds"
+    texts = [(k, " ".join([*(f"a{k}x{i}" for i in range(9)), phrase, *(f"b{k}x{i}" for i in range(9))])) for k in range(40)]
+    documents = spark.createDataFrame(texts[:20], "doc_id long, text string")
+    benchmark = spark.createDataFrame(texts[20:], "item_id long, text string")
+    items = decontamination.benchmark_windows(benchmark)
+    found = decontamination.document_windows(documents, decontamination._bitmap(items), [13]).select(F.explode("windows").alias("w"))
+    assert found.count() >= 20  # the phrase's fingerprints do meet
+    assert found.select("w.*").join(items, decontamination.KEY).count() == 0
+    assert {row["n_hit"] for row in find_contamination(documents, benchmark).collect()} == {0}
+
+
 def test_quality(documents, rows, nothing):
     expected = {}
     for doc, text in rows:
