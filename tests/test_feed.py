@@ -2,13 +2,10 @@
 
 import json
 
-
-from pyspark.sql import functions as F
-
 from sentimill.operators.model_io import SentimentModel
+from sentimill.operators.scoring import with_prediction
 from sentimill.plans import json_jobs
 from sentimill.plans.message_jobs import scored_messages
-from sentimill.plans.scoring_jobs import score_reviews
 from sentimill.streaming.feed import feed_and_score_reviews, train_and_serve_reviews
 from sentimill.streaming.sinks import BatchStore, TopicSender
 from tests.helpers import assert_rows_equal
@@ -71,7 +68,7 @@ def test_stream_serves_the_newly_trained_model(spark, sf001, tmp_path):
     model = str(tmp_path / "model")
     served = train_and_serve_reviews(spark, sf001, model_path=model)
     texts = served.select("reviewText", "prediction").distinct()
-    expected = score_reviews(spark, texts.withColumn("review_id", F.monotonically_increasing_id()).drop("prediction"), SentimentModel.load(spark, model))
+    expected = with_prediction(texts.drop("prediction"), SentimentModel.load(spark, model))
     assert_rows_equal([tuple(r) for r in texts.collect()], [(r["reviewText"], r["prediction"]) for r in expected.collect()])
     kept = scored_messages(spark, sf001).select("partition", "offset")
     assert_rows_equal([tuple(r) for r in served.select("partition", "offset").collect()], [tuple(r) for r in kept.collect()])
