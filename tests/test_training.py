@@ -38,6 +38,18 @@ def test_logistic_fit_is_the_optimum(spark):
     assert np.abs(p.sum(0)).max() < 1e-6
 
 
+def test_common_terms_cost_few_steps(spark):
+    # Made-up rows over 200 terms, from one that nearly every row holds to ones that hardly any does.
+    random = np.random.default_rng(3)
+    held = random.random((3000, 200)) < 0.9 / np.arange(1, 201)
+    vocab = [f"t{k:03}" for k in range(200)]
+    y = (held @ random.normal(size=200) + random.normal(size=3000) > 0).astype(int)
+    rows = [(int(label), [vocab[k] for k in np.flatnonzero(row)], [float(max(1, row.sum()) ** -0.5)] * int(row.sum())) for label, row in zip(y, held)]
+    df = spark.createDataFrame(rows, "y int, terms array<string>, weights array<double>").persist()
+    _, _, report = fit_logistic(spark, df, vocab, 2)
+    assert report.converged and report.iterations <= 30
+
+
 def _svm_by_pairs(x, sign, sweeps=3000):
     """The hinge objective's dual, solved by improving two multipliers at a time."""
     a = np.zeros(len(x))
