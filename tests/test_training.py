@@ -1,9 +1,13 @@
 """Classifier fitting: optimality of the logistic fit and hold-out quality of the trained model."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sentimill.operators.linear_models import fit_linear_svm, fit_logistic, lbfgs
+from sentimill.operators import linear_models
+from sentimill.operators.linear_models import TrainingRows, fit_linear_svm, fit_logistic, lbfgs
 from sentimill.operators.model_io import SentimentModel
 from sentimill.operators.split import stratified_folds
 from sentimill.plans import training_jobs
@@ -50,6 +54,28 @@ def test_common_terms_cost_few_steps(spark):
     assert report.converged and report.iterations <= 30
 
 
+def test_every_core_gets_as_many_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(linear_models, "ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(linear_models, "SMALLEST_PARTITION", 10)
+    data = TrainingRows(spark, spark.range(450).selectExpr("id % 2 AS y", "array('a') AS terms", "array(1D) AS weights"), ["a"])
+    count, sums, _ = data.total(lambda block, _: (len(block.y), block.gradient(block.y.astype(float), 1), 0.0), np.zeros(1))
+    data.close()
+    assert data.partitions % spark.sparkContext.defaultParallelism == 0
+    assert (count, list(sums)) == (450, [225.0])
+
+
+def test_blocks_are_small_and_keep_every_weight(monkeypatch):
+    monkeypatch.setattr(linear_models, "WEIGHTS_PER_BLOCK", 8)
+    held = [k % 4 for k in range(50)]
+    batch = pa.RecordBatch.from_pydict({"y": list(range(50)), "terms": [["a", "unknown", "b"][:n] for n in held],
+                                        "weights": [[float(k), 9.0, k + 0.5][:n] for k, n in enumerate(held)]})
+    blocks = [pickle.loads(block.as_py()) for found in linear_models._blocks([batch], ["a", "b"]) for block in found["block"]]
+    assert max(len(block.terms) for block in blocks) <= 10
+    assert [y for block in blocks for y in block.y] == list(range(50))
+    expected = [(k, term) for k, n in enumerate(held) for term in [k, k + 0.5][:n - (n > 1)]]
+    assert [(y, w) for block in blocks for y, w in zip(np.repeat(block.y, block.lengths), block.weights)] == expected
+
+
 def _svm_by_pairs(x, sign, sweeps=3000):
     """The hinge objective's dual, solved by improving two multipliers at a time."""
     a = np.zeros(len(x))
