@@ -54,6 +54,22 @@ def test_common_terms_cost_few_steps(spark):
     assert report.converged and report.iterations <= 30
 
 
+def test_fit_over_many_rows_ends_at_the_optimum(spark):
+    # Made-up rows; a large ``c`` counts each of them very often, so that rounding keeps the gradient large.
+    random = np.random.default_rng(4)
+    rows = [(int(random.random() < 0.3 + 0.4 * a), ["a", "b"], [a, b]) for a, b in random.random((500, 2)).tolist()]
+    df = spark.createDataFrame(rows, "y int, terms array<string>, weights array<double>")
+    coef, b, report = fit_logistic(spark, df, ["a", "b"], 2, c=1e10, max_iter=60, gtol=1e-9)
+    x, y = np.array([row[2] + [1.0] for row in rows]), np.array([row[0] for row in rows])
+    theta = np.zeros(3)
+    for _ in range(20):  # Newton's method on the difference of the two labels' scores
+        p = 1 / (1 + np.exp(-x @ theta))
+        penalty = np.array([0.5e-10, 0.5e-10, 0])
+        theta -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * theta)
+    assert report.converged
+    assert np.allclose([*(coef[1] - coef[0]), b[1] - b[0]], theta, atol=1e-5)
+
+
 def test_every_core_gets_as_many_training_rows(spark, monkeypatch):
     monkeypatch.setattr(linear_models, "ROWS_PER_PARTITION", 100)
     monkeypatch.setattr(linear_models, "SMALLEST_PARTITION", 10)
